@@ -13,7 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwatch.operators import aml, monitoring, privacy, quality
+from ledgerwatch.operators import aml, evidence, monitoring, privacy, quality
 from ledgerwatch.operators.models import payment_features as _payment_features
 from ledgerwatch.sources import tables
 
@@ -119,3 +119,9 @@ def freshness_sla(spark: SparkSession, data_dir: str, as_of: datetime | str | No
 def metric_points(spark: SparkSession, data_dir: str, as_of: datetime | str | None = None) -> DataFrame:
     """Daily ingest metric points per source system."""
     return monitoring.metric_points(labelled_payments(spark, data_dir, as_of))
+
+
+def evidence_aml_alerts(spark: SparkSession, data_dir: str, as_of: datetime | str | None = None) -> DataFrame:
+    """Flagged alerts, newest first, with positions."""
+    alerts = aml_alerts_job(spark, data_dir, as_of).filter(F.col("is_flagged"))
+    return evidence.newest_first(alerts, "alert_created_at", ["payment_id", "transaction_reference"])
