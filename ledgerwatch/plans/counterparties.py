@@ -85,3 +85,41 @@ def sql_mask_functions(spark: SparkSession, data_dir: str) -> DataFrame:
     register_sql_masks(spark)
     tables.counterparty_batches(spark, data_dir).createOrReplaceTempView("counterparty_batches")
     return spark.sql(MASKED_COUNTERPARTY_SQL)
+
+
+# DuckDB statement stating the type-2 history built from every load.
+COUNTERPARTY_HISTORY_SQL = """
+WITH c AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY counterparty_id, ingested_at, source_file
+      ORDER BY legal_name DESC NULLS LAST, country_code DESC NULLS LAST, email DESC NULLS LAST,
+               risk_tier DESC NULLS LAST, iban DESC NULLS LAST, onboarded_at DESC NULLS LAST) AS rn
+    FROM counterparty_batches WHERE counterparty_id IS NOT NULL
+  ) WHERE rn = 1
+),
+l AS (
+  SELECT *, lag(legal_name) OVER w AS p1, lag(country_code) OVER w AS p2, lag(risk_tier) OVER w AS p3,
+         lag(email) OVER w AS p4, row_number() OVER w AS k
+  FROM c WINDOW w AS (PARTITION BY counterparty_id ORDER BY ingested_at, source_file)
+),
+v AS (
+  SELECT * FROM l
+  WHERE k = 1 OR legal_name IS DISTINCT FROM p1 OR country_code IS DISTINCT FROM p2
+        OR risk_tier IS DISTINCT FROM p3 OR email IS DISTINCT FROM p4
+)
+SELECT counterparty_id, legal_name, country_code, iban, email, risk_tier, onboarded_at, ingested_at, source_file,
+       ingested_at AS effective_from,
+       lead(ingested_at) OVER (PARTITION BY counterparty_id ORDER BY ingested_at, source_file) AS effective_to,
+       lead(ingested_at) OVER (PARTITION BY counterparty_id ORDER BY ingested_at, source_file) IS NULL AS is_current
+FROM v
+"""
+
+DIM_COUNTERPARTY_SQL = f"SELECT * FROM ({COUNTERPARTY_HISTORY_SQL}) WHERE is_current"
+
+COUNTERPARTY_DQ_SQL = """
+SELECT counterparty_id, source_file, ingested_at, risk_tier,
+       CASE WHEN counterparty_id IS NULL THEN 'counterparty_id_not_null'
+            WHEN NOT (risk_tier IN ('LOW', 'MEDIUM', 'HIGH')) THEN 'risk_tier_valid' END AS dq_failure_reason
+FROM counterparty_batches
+"""

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwatch.operators import fx
-from ledgerwatch.plans.payments import silver_rows
+from ledgerwatch.plans.payments import SILVER_SPLIT_SQL, silver_rows
 from ledgerwatch.sources import tables
 
 
@@ -24,3 +24,24 @@ def fx_silver_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def payments_in_eur(spark: SparkSession, data_dir: str, as_of: datetime | str | None = None) -> DataFrame:
     """Valid payments converted to EUR with the rate in force on the booking date."""
     return fx.convert_to_eur(silver_rows(spark, data_dir, as_of), fx_silver_job(spark, data_dir))
+
+
+# DuckDB statements stating the silver rate choice and the as-of conversion.
+FX_SILVER_SQL = """
+SELECT rate_id, base_currency, target_currency, rate, rate_date, ingested_at, source FROM (
+  SELECT *, row_number() OVER (PARTITION BY target_currency, rate_date
+                               ORDER BY ingested_at DESC, rate_id DESC NULLS LAST, rate DESC) AS rn
+  FROM fx_rate_feed WHERE base_currency = 'EUR' AND rate IS NOT NULL AND rate > 0
+) WHERE rn = 1
+"""
+
+PAYMENTS_IN_EUR_SQL = f"""
+WITH s AS (SELECT * FROM ({SILVER_SPLIT_SQL}) WHERE dq_failure_reason IS NULL),
+r AS ({FX_SILVER_SQL})
+SELECT s.payment_id, s.currency, s.amount, s.booked_at,
+       CASE WHEN s.currency = 'EUR' THEN NULL ELSE r.rate_date END AS rate_date,
+       CASE WHEN s.currency = 'EUR' THEN NULL ELSE r.rate END AS rate,
+       CASE WHEN s.currency = 'EUR' THEN s.amount ELSE s.amount / r.rate END AS amount_eur
+FROM s ASOF LEFT JOIN r
+  ON s.currency = r.target_currency AND CAST(s.booked_at AT TIME ZONE 'UTC' AS DATE) >= r.rate_date
+"""

@@ -54,3 +54,25 @@ def incident_evidence_markdown(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest readability, message and availability per probed table."""
     return monitoring.table_health(tables.table_probes(spark, data_dir))
+
+
+# DuckDB statements stating the incident trigger and table health reports.
+INCIDENT_TRIGGER_SQL = """
+WITH log AS (SELECT DISTINCT * FROM run_events WHERE batch_id IS NOT NULL),
+f AS (SELECT batch_id, run_id, bool_or(task_name IN ('silver_payments')) AS critical
+      FROM log WHERE status = 'FAILED' GROUP BY ALL),
+b AS (SELECT DISTINCT batch_id FROM log)
+SELECT b.batch_id, count(f.run_id) AS failed_tasks, count(f.run_id) FILTER (WHERE f.critical) AS critical_failures,
+       count(f.run_id) FILTER (WHERE f.critical) > 0 OR count(f.run_id) >= 3 AS open_incident
+FROM b LEFT JOIN f USING (batch_id) GROUP BY b.batch_id
+"""
+
+TABLE_HEALTH_SQL = """
+SELECT table_name, max(probed_at) AS last_probed_at,
+  coalesce(arg_max_null(readable, (probed_at, probe_id)), false) AS healthy,
+  CASE WHEN coalesce(arg_max_null(readable, (probed_at, probe_id)), false) THEN 'ok' ELSE 'unreadable' END AS message,
+  count(*) AS probes,
+  100.0 * count(*) FILTER (WHERE readable) / nullif(count(readable), 0) AS availability_pct,
+  coalesce(100.0 * count(*) FILTER (WHERE readable) / nullif(count(readable), 0) >= 99.9, false) AS meets_target
+FROM table_probes GROUP BY table_name
+"""

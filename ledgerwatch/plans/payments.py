@@ -125,3 +125,75 @@ def evidence_aml_alerts(spark: SparkSession, data_dir: str, as_of: datetime | st
     """Flagged alerts, newest first, with positions."""
     alerts = aml_alerts_job(spark, data_dir, as_of).filter(F.col("is_flagged"))
     return evidence.newest_first(alerts, "alert_created_at", ["payment_id", "transaction_reference"])
+
+
+# DuckDB statements over the landed tables (as views named after them) that
+# state what the quality split, its summary and the AML scoring return.
+SILVER_SPLIT_SQL = """
+WITH n AS (
+  SELECT payment_id, transaction_reference, debtor_iban, creditor_iban, debtor_name, creditor_name,
+         debtor_email, creditor_email, amount,
+         upper(trim(currency, ' ')) AS currency, upper(trim(country_code, ' ')) AS country_code,
+         booked_at, ingested_at, source_system
+  FROM payment_events
+)
+SELECT *,
+  CASE
+    WHEN payment_id IS NULL THEN 'Missing payment_id'
+    WHEN NOT (amount > 0) THEN 'Non-positive payment amount'
+    WHEN NOT (currency IN ('EUR', 'USD', 'GBP', 'CHF', 'SEK', 'DKK', 'PLN', 'CZK')) THEN 'Unrecognised currency code'
+    WHEN debtor_iban IS NULL THEN 'Missing debtor IBAN — PII gap'
+    WHEN NOT (booked_at <= TIMESTAMPTZ '2025-01-01 00:00:00+00') THEN 'booked_at timestamp is in the future'
+  END AS dq_failure_reason
+FROM n
+"""
+
+DQ_SUMMARY_SQL = f"""
+WITH s AS ({SILVER_SPLIT_SQL})
+SELECT count(*) AS rows_in,
+       count(*) FILTER (WHERE dq_failure_reason IS NULL) AS rows_good,
+       count(*) FILTER (WHERE dq_failure_reason IS NOT NULL) AS rows_quarantined,
+       coalesce(count(*) FILTER (WHERE dq_failure_reason IS NOT NULL)::DOUBLE / nullif(count(*), 0), 0.0) AS dq_rate
+FROM s
+"""
+
+AML_SCORED_SQL = f"""
+WITH s AS (SELECT * FROM ({SILVER_SPLIT_SQL}) WHERE dq_failure_reason IS NULL),
+m AS (
+  SELECT *, amount > 100000 AS r1,
+         country_code IN ('RU', 'BY', 'IR', 'KP', 'SY') AND amount > 1000 AS r2,
+         NOT isnan(amount) AND amount % 10000 = 0 AND amount >= 10000 AS r3
+  FROM s
+)
+SELECT payment_id, transaction_reference, amount, currency, country_code, booked_at,
+       list_filter([CASE WHEN r1 THEN 'HIGH_VALUE_SINGLE_TXN' END,
+                    CASE WHEN r2 THEN 'HIGH_RISK_JURISDICTION' END,
+                    CASE WHEN r3 THEN 'ROUND_AMOUNT' END], lambda x: x IS NOT NULL) AS aml_flags,
+       coalesce(greatest(CASE WHEN r1 THEN 0.6 END, CASE WHEN r2 THEN 0.9 END, CASE WHEN r3 THEN 0.3 END), 0.0)::DOUBLE
+         AS max_risk_score,
+       coalesce(r1, false) OR coalesce(r2, false) OR coalesce(r3, false) AS is_flagged
+FROM m
+"""
+
+AML_ALERTS_SQL = f"""
+SELECT *, TIMESTAMPTZ '2025-01-01 00:00:00+00' AS alert_created_at FROM ({AML_SCORED_SQL}) WHERE is_flagged
+"""
+
+QUARANTINE_TREND_SQL = f"""
+SELECT CAST(ingested_at AT TIME ZONE 'UTC' AS DATE) AS ingest_date, dq_failure_reason, count(*) AS rows
+FROM ({SILVER_SPLIT_SQL}) WHERE dq_failure_reason IS NOT NULL GROUP BY ALL
+"""
+
+REPEATED_IDS_SQL = """
+SELECT payment_id, count(*) AS deliveries,
+       count(DISTINCT (transaction_reference, debtor_iban, creditor_iban, debtor_name, creditor_name, debtor_email,
+                       creditor_email, amount, currency, country_code, booked_at, source_system)) AS distinct_contents,
+       min(ingested_at) AS first_ingested_at, max(ingested_at) AS last_ingested_at
+FROM payment_events WHERE payment_id IS NOT NULL GROUP BY payment_id HAVING count(*) > 1
+"""
+
+FACT_PAYMENTS_SQL = f"""
+SELECT payment_id, transaction_reference, amount, currency, country_code, booked_at, ingested_at, source_system,
+       sha256(debtor_iban) AS debtor_iban_hash, sha256(creditor_iban) AS creditor_iban_hash
+FROM ({SILVER_SPLIT_SQL}) WHERE dq_failure_reason IS NULL
+"""

@@ -49,3 +49,16 @@ def apply_retention(spark: SparkSession, path: str, kept: DataFrame) -> int:
     sinks.overwrite(kept, path)
     after = spark.read.parquet(path).count()
     return before - after
+
+
+# DuckDB statements stating the bronze payment and run-log retention results.
+RETENTION_BRONZE_PAYMENTS_SQL = """
+SELECT * FROM payment_events
+WHERE ingested_at IS NULL OR ingested_at >= TIMESTAMPTZ '2025-01-01 00:00:00+00' - INTERVAL 365 DAY
+"""
+
+RETENTION_RUN_EVENTS_SQL = """
+SELECT * FROM run_events
+WHERE coalesce(started_at, completed_at) IS NULL
+   OR coalesce(started_at, completed_at) >= TIMESTAMPTZ '2025-01-01 00:00:00+00' - INTERVAL 7 YEAR
+"""
