@@ -72,16 +72,23 @@ def ingest_lag_report(bronze: DataFrame) -> DataFrame:
     )
 
 
-def approx_daily_distinct_ibans(bronze: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct debtor and creditor IBANs per UTC booking day (HyperLogLog++)."""
-    return (
-        bronze.filter(F.col("booked_at").isNotNull())
-        .groupBy(utc_date("booked_at").alias("booked_date"))
-        .agg(
-            F.approx_count_distinct("debtor_iban", rsd).alias("debtors"),
-            F.approx_count_distinct("creditor_iban", rsd).alias("creditors"),
-        )
-    )
+def approx_daily_distinct_ibans(bronze: DataFrame, rsd: float | None = None) -> DataFrame:
+    """Distinct debtor and creditor IBANs per UTC booking day.
+
+    By default the counts are exact: Spark de-duplicates (day, IBAN) pairs
+    map-side and then counts them, which costs one shuffle of distinct pairs,
+    not of rows. HyperLogLog++ (``rsd`` given) is cheaper for very large days
+    but miscounts small ones by a collision or two, and a day with 14 IBANs
+    must not read 13.
+    """
+    day = utc_date("booked_at").alias("booked_date")
+    rows = bronze.filter(F.col("booked_at").isNotNull())
+    if rsd is None:
+        aggs = [F.count_distinct("debtor_iban").alias("debtors"), F.count_distinct("creditor_iban").alias("creditors")]
+    else:
+        aggs = [F.approx_count_distinct("debtor_iban", rsd).alias("debtors"),
+                F.approx_count_distinct("creditor_iban", rsd).alias("creditors")]
+    return rows.groupBy(day).agg(*aggs)
 
 
 def approx_amount_quantiles(silver: DataFrame, accuracy: int = 10_000) -> DataFrame:
