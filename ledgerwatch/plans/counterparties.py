@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.masking import register_sql_masks
+from ledgerwatch.session import checkpoint_root
 from ledgerwatch.operators import aml, history, privacy, quality
 from ledgerwatch.plans.payments import silver_rows
 from ledgerwatch.sources import tables
@@ -28,11 +29,14 @@ def counterparty_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history after merging the newest load into the history of all earlier loads.
 
     The newest load is the one with the greatest ``ingested_at``; it is found
-    with a scalar subquery, so nothing is collected.
+    with a scalar subquery, so nothing is collected. The earlier history is
+    checkpointed to the shared work folder, as the stored history table would
+    be, so the merge reads it instead of rebuilding it per reference.
     """
     batches = tables.counterparty_batches(spark, data_dir)
     newest = batches.agg(F.max("ingested_at")).scalar()
-    earlier = history.build_history(batches.filter(F.col("ingested_at") < newest))
+    checkpoint_root(spark)
+    earlier = history.build_history(batches.filter(F.col("ingested_at") < newest)).checkpoint()
     incoming = batches.filter(F.col("ingested_at") == newest)
     return history.merge_batch(earlier, incoming)
 
