@@ -14,12 +14,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from ledgerwatch.session import checkpoint_root
+
 _ROW_BITS = 33
 
 
 def with_positions(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
-    """Add a 1-based position following ``order`` (a total order gives a stable result)."""
-    ranked = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
+    """Add a 1-based position following ``order`` (a total order gives a stable result).
+
+    The sorted rows and their partition-local ids are checkpointed to the
+    shared work folder first, so the partition sizes and the rows are read
+    from the same files even if a task is retried or partitions are coalesced.
+    """
+    checkpoint_root(df.sparkSession)
+    ranked = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()).checkpoint()
     part = F.shiftrightunsigned("_mid", _ROW_BITS)
     sizes = ranked.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: the prefix sum is over a table bounded by the
