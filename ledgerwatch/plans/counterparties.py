@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerwatch.functions.masking import register_sql_masks
 from ledgerwatch.session import checkpoint_root
 from ledgerwatch.operators import aml, history, privacy, quality
-from ledgerwatch.plans.payments import silver_rows
+from ledgerwatch.plans.payments import SILVER_SPLIT_SQL, silver_rows
 from ledgerwatch.sources import tables
 
 
@@ -127,3 +127,22 @@ SELECT counterparty_id, source_file, ingested_at, risk_tier,
             WHEN NOT (risk_tier IN ('LOW', 'MEDIUM', 'HIGH')) THEN 'risk_tier_valid' END AS dq_failure_reason
 FROM counterparty_batches
 """
+
+COUNTERPARTY_EXPOSURE_SQL = f"""
+WITH s AS (
+  SELECT debtor_iban, creditor_iban, amount,
+         coalesce(amount > 100000, false)
+         OR coalesce(country_code IN ('RU', 'BY', 'IR', 'KP', 'SY') AND amount > 1000, false)
+         OR coalesce(NOT isnan(amount) AND amount % 10000 = 0 AND amount >= 10000, false) AS flagged
+  FROM ({SILVER_SPLIT_SQL}) WHERE dq_failure_reason IS NULL
+),
+d AS ({DIM_COUNTERPARTY_SQL})
+SELECT d.counterparty_id, d.legal_name, d.risk_tier, d.iban,
+       (SELECT count(*) FROM s WHERE s.debtor_iban = d.iban) AS debtor_payments,
+       coalesce((SELECT sum(amount) FROM s WHERE s.debtor_iban = d.iban), 0.0) AS debtor_amount,
+       (SELECT count(*) FROM s WHERE s.creditor_iban = d.iban) AS creditor_payments,
+       coalesce((SELECT sum(amount) FROM s WHERE s.creditor_iban = d.iban), 0.0) AS creditor_amount,
+       (SELECT count(*) FROM s WHERE s.flagged AND (s.debtor_iban = d.iban OR s.creditor_iban = d.iban))
+         AS flagged_payments
+FROM d
+"""

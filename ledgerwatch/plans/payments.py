@@ -197,3 +197,20 @@ SELECT payment_id, transaction_reference, amount, currency, country_code, booked
        sha256(debtor_iban) AS debtor_iban_hash, sha256(creditor_iban) AS creditor_iban_hash
 FROM ({SILVER_SPLIT_SQL}) WHERE dq_failure_reason IS NULL
 """
+
+AML_DAILY_SUMMARY_SQL = f"""
+SELECT booked_date, flag, count(*) AS alerts, sum(amount) AS total_amount FROM (
+  SELECT CAST(booked_at AT TIME ZONE 'UTC' AS DATE) AS booked_date, unnest(aml_flags) AS flag, amount
+  FROM ({AML_ALERTS_SQL})
+) GROUP BY ALL
+"""
+
+INGEST_LAG_SQL = """
+SELECT source_system, CAST(date_trunc('month', ingested_at AT TIME ZONE 'UTC') AS DATE) AS ingest_month,
+       count(*) AS rows,
+       count(*) FILTER (WHERE epoch_us(ingested_at) - epoch_us(booked_at) > 86400000000) AS late_rows,
+       count(*) FILTER (WHERE booked_at > ingested_at) AS future_rows,
+       max(CASE WHEN epoch_us(ingested_at) - epoch_us(booked_at) >= 0
+                THEN (epoch_us(ingested_at) - epoch_us(booked_at)) // 1000000 END) AS max_lag_seconds
+FROM payment_events GROUP BY ALL
+"""
