@@ -69,7 +69,8 @@ def shingle_classes(texts: DataFrame) -> np.ndarray:
             for text in batch["text"]:
                 counts[shingle_set(text, hashes) & (SLOTS - 1)] += 1
         used = np.flatnonzero(counts.reshape(-1, 1024).any(axis=1))
-        yield pd.DataFrame({"part": used, "counts": list(counts.reshape(-1, 1024)[used])})
+        if len(used):
+            yield pd.DataFrame({"part": used, "counts": list(counts.reshape(-1, 1024)[used])})
 
     def added(frame: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame({"part": frame["part"][:1], "counts": [np.sum(frame["counts"].to_list(), axis=0)]})
