@@ -10,14 +10,20 @@ overwrite files it is still reading; the staging folder is removed afterwards.
 from __future__ import annotations
 
 import os
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerwatch.session import work_folder
 
 
+#: Tables that streams append to are partitioned by load, so that a replayed batch replaces its own rows only.
+LOAD_COLUMN = "stream_batch"
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """A folder holding one sub-folder per layer and one Parquet table per name."""
@@ -59,12 +65,15 @@ def append(df: DataFrame, path: str, partition_by: list[str] | None = None) -> N
     spark = df.sparkSession
     if table_exists(spark, path):
         existing = spark.read.parquet(path).schema
+        if LOAD_COLUMN in existing.fieldNames() and LOAD_COLUMN not in df.columns:
+            df = df.withColumn(LOAD_COLUMN, F.lit(f"load-{uuid.uuid4().hex}"))
         want = [(f.name, f.dataType) for f in existing.fields]
         got = [(f.name, f.dataType) for f in df.schema.fields]
         if sorted(map(str, want)) != sorted(map(str, got)):
             raise ValueError(f"schema of rows does not match table {path}: {got} != {want}")
         df = df.select(*existing.fieldNames())
     writer = df.write.mode("append")
+    partition_by = partition_by or [LOAD_COLUMN] * (LOAD_COLUMN in df.columns)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -83,9 +92,11 @@ def overwrite(df: DataFrame, path: str, partition_by: list[str] | None = None, s
 
     With ``staged`` the rows are first written to a staging folder, so ``df``
     may be computed from the very table it replaces; the old files are gone
-    once the target is rewritten.
+    once the target is rewritten. Rows of a table that streams append to stay in
+    the folders of their loads.
     """
     spark = df.sparkSession
+    partition_by = partition_by or [LOAD_COLUMN] * (LOAD_COLUMN in df.columns)
     source = df
     staging = None
     if staged:

@@ -2,14 +2,14 @@
 
 Every stream here is stateless: each row is decoded, labelled or scored on
 its own, so micro-batch boundaries cannot change a result and no watermark or
-state store is needed. Sinks use ``foreachBatch`` and overwrite one folder per
-batch id: a batch replayed after a failure rewrites its own folder instead of
-appending twice, and the checkpoint records which files a source has already
-consumed.
+state store is needed. Sinks use ``foreachBatch`` and give each batch of each
+stream a folder of its own: a batch replayed after a failure rewrites its folder
+instead of appending twice, and several streams can feed one table.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from datetime import datetime
 
@@ -20,8 +20,9 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerwatch.functions.time import ts_lit
 from ledgerwatch.operators import aml, payloads, quality
 from ledgerwatch.schemas import PAYMENT_COLUMNS, RAW_PAYMENTS
+from ledgerwatch.sources.sinks import LOAD_COLUMN
 
-BATCH_COLUMN = "stream_batch"
+BATCH_COLUMN = LOAD_COLUMN
 
 
 def read_landing_json(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -43,12 +44,23 @@ def stamp(df: DataFrame, as_of: datetime | str | None = None) -> DataFrame:
     }).select(*PAYMENT_COLUMNS)
 
 
-def batch_folder_writer(path: str, prepare: Callable[[DataFrame], DataFrame] | None = None):
-    """A ``foreachBatch`` function writing each batch to ``<path>/stream_batch=<id>``."""
+def stream_name(spark: SparkSession, checkpoint: str) -> str:
+    """The id that Spark keeps in a stream's checkpoint: the same after a restart, another for each checkpoint."""
+    return json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
+
+
+def load_folder_writer(checkpoint: str, *outputs: tuple[str, Callable[[DataFrame], DataFrame]]):
+    """A ``foreachBatch`` function that writes each batch to a load folder of its own in every output table.
+
+    An output is a path and a function that prepares its rows. The folder is
+    named for the stream and the batch, so a replay replaces that batch only and
+    other streams into the same table keep their rows.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        out = prepare(batch) if prepare else batch
-        out.write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}={batch_id}")
+        load = f"{BATCH_COLUMN}={stream_name(batch.sparkSession, checkpoint)}-{batch_id}"
+        for path, prepare in outputs:
+            prepare(batch).write.mode("overwrite").parquet(f"{path}/{load}")
 
     return write
 
@@ -70,14 +82,14 @@ def ingest_landing_to_bronze(spark: SparkSession, landing_dir: str, bronze_path:
                              as_of: datetime | str | None = None, available_now: bool = False) -> StreamingQuery:
     """Stream payment JSON lines from a landing folder into bronze; returns the running query."""
     decoded = stamp(decode_lines(read_landing_json(spark, landing_dir)), as_of)
-    return start_sink(decoded, batch_folder_writer(bronze_path), checkpoint, available_now)
+    return start_sink(decoded, load_folder_writer(checkpoint, (bronze_path, lambda rows: rows)), checkpoint, available_now)
 
 
 def ingest_topic_to_bronze(records: DataFrame, bronze_path: str, checkpoint: str,
                            as_of: datetime | str | None = None, available_now: bool = False) -> StreamingQuery:
     """Stream topic records (envelope columns) into bronze; NULL values are dropped."""
     decoded = stamp(payloads.decode_payloads(records, keep=()), as_of)
-    return start_sink(decoded, batch_folder_writer(bronze_path), checkpoint, available_now)
+    return start_sink(decoded, load_folder_writer(checkpoint, (bronze_path, lambda rows: rows)), checkpoint, available_now)
 
 
 def silver_split_stream(bronze: DataFrame, silver_path: str, quarantine_path: str, checkpoint: str,
@@ -85,24 +97,17 @@ def silver_split_stream(bronze: DataFrame, silver_path: str, quarantine_path: st
     """Label each streamed bronze row; good rows go to silver, failing rows to quarantine."""
     labelled = quality.label_payments(bronze.select(*PAYMENT_COLUMNS), as_of)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            quality.good_rows(batch).write.mode("overwrite").parquet(f"{silver_path}/{BATCH_COLUMN}={batch_id}")
-            quality.quarantine_rows(batch, as_of).write.mode("overwrite").parquet(
-                f"{quarantine_path}/{BATCH_COLUMN}={batch_id}"
-            )
-        finally:
-            batch.unpersist()
-
-    return start_sink(labelled, write, checkpoint, available_now)
+    writer = load_folder_writer(
+        checkpoint, (silver_path, quality.good_rows), (quarantine_path, lambda rows: quality.quarantine_rows(rows, as_of))
+    )
+    return start_sink(labelled, writer, checkpoint, available_now)
 
 
 def alert_stream(bronze: DataFrame, alerts_path: str, checkpoint: str, as_of: datetime | str | None = None,
                  available_now: bool = False) -> StreamingQuery:
     """Emit AML alerts for streamed bronze rows that pass the quality rules."""
     alerts = aml.build_alerts(quality.good_rows(quality.label_payments(bronze.select(*PAYMENT_COLUMNS), as_of)), as_of)
-    return start_sink(alerts, batch_folder_writer(alerts_path), checkpoint, available_now)
+    return start_sink(alerts, load_folder_writer(checkpoint, (alerts_path, lambda rows: rows)), checkpoint, available_now)
 
 
 def bronze_stream(spark: SparkSession, path: str) -> DataFrame:
