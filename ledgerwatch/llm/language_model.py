@@ -60,6 +60,17 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInPandas(run, "word binary, c long").groupBy("word").agg(F.sum("c").alias("c"))
 
 
+def common_words(words: DataFrame, most: int) -> DataFrame:
+    """The commonest ``most`` words or somewhat fewer: all words of the same count are in or out."""
+    left, least = most, None
+    for c, n in words.groupBy("c").count().orderBy(F.desc("c")).toLocalIterator():
+        left -= n
+        if left < 0:
+            break
+        least = c
+    return words.where(F.col("c") >= least) if least else words.limit(0)
+
+
 class SuffixTree:
     """Word numbers, base probabilities and retained contexts.
 
@@ -150,7 +161,7 @@ def fit_tree(texts: DataFrame, words: DataFrame, max_context: int = MAX_CONTEXT)
     come to this process; there are at most 1 / MIN_SHARE of them.
     """
     n_words, v_words = words.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
-    common = {bytes(r.word): r.c for r in words.orderBy(F.desc("c"), "word").limit(COMMON_WORDS).collect()}
+    common = {bytes(r.word): r.c for r in common_words(words, COMMON_WORDS).toLocalIterator()}
     tree = SuffixTree(common, n_words, v_words, texts.count())
     least = max(2, MIN_SHARE * tree.tokens)
     for d in range(max_context):

@@ -64,7 +64,7 @@ def shingle_classes(texts: DataFrame) -> np.ndarray:
     """Frequency class of each slot: 0 up to four times the mean count, then one more for each doubling."""
 
     def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes, counts = WordHashes(), np.zeros(SLOTS, np.int64)
+        hashes, counts = WordHashes(), np.zeros(SLOTS, np.int32)
         for batch in batches:
             for text in batch["text"]:
                 counts[shingle_set(text, hashes) & (SLOTS - 1)] += 1
@@ -75,7 +75,7 @@ def shingle_classes(texts: DataFrame) -> np.ndarray:
     def added(frame: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame({"part": frame["part"][:1], "counts": [np.sum(frame["counts"].to_list(), axis=0)]})
 
-    rows = texts.select("text").mapInPandas(run, "part long, counts array<long>").groupBy("part").applyInPandas(added, "part long, counts array<long>")
+    rows = texts.select("text").mapInPandas(run, "part long, counts array<int>").groupBy("part").applyInPandas(added, "part long, counts array<int>")
     counts = np.zeros((SLOTS // 1024, 1024))
     for row in rows.toLocalIterator():
         counts[row.part] = row.counts
@@ -148,6 +148,36 @@ def with_sets(docs: DataFrame, classes: np.ndarray, make: Callable[[np.ndarray],
     return docs.mapInPandas(run, schema)
 
 
+def may_be_similar(a: np.ndarray, n_a: int, b: np.ndarray, n_b: int, classes: np.ndarray, percent: int) -> bool:
+    """Whether sets of ``n_a`` and ``n_b`` shingles that start with ``a`` and ``b`` can be similar.
+
+    Up to the smaller of the two last shingles both sets are known whole, so their
+    overlap is what they share there and at most all that remains of either.
+    """
+    rank = lambda x: (classes[x[-1] & (SLOTS - 1)], x[-1])
+    cut_class, cut_hash = min(rank(a), rank(b))
+    parts = []
+    for x in (a, b):
+        own = classes[x & (SLOTS - 1)]
+        parts.append(x[(own < cut_class) | ((own == cut_class) & (x <= cut_hash))])
+    shared = len(np.intersect1d(*parts, assume_unique=True))
+    return shared + min(n_a - len(parts[0]), n_b - len(parts[1])) >= needed_overlap(n_a, n_b, percent)
+
+
+def possible_pairs(pairs: DataFrame, starts: DataFrame, classes: np.ndarray, percent: int) -> DataFrame:
+    """``pairs`` (a, b) without those whose starts (doc_id, n_shingles, shingles) already rule them out."""
+    side = lambda k: starts.select(F.col("doc_id").alias(k), F.col("n_shingles").alias(f"{k}_n"), F.col("shingles").alias(f"{k}_start"))
+    shared = pairs.sparkSession.sparkContext.broadcast(classes)
+
+    def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            columns = (batch[c] for c in ("a_start", "a_n", "b_start", "b_n"))
+            found = [may_be_similar(*x, shared.value, percent) for x in zip(*columns, strict=True)]
+            yield batch.loc[np.array(found, bool), ["a", "b"]]
+
+    return pairs.join(side("b"), "b").join(side("a"), "a").mapInPandas(run, "a long, b long")
+
+
 def similar_pairs(pairs: DataFrame, docs: DataFrame, classes: np.ndarray, percent: int) -> DataFrame:
     """Those of ``pairs`` (a, b) whose texts are similar."""
     used = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
@@ -192,11 +222,13 @@ def similar_groups(docs: DataFrame, percent: int = SIMILARITY) -> DataFrame:
     )
     pivots = postings.groupBy("shingle").agg(F.min(F.struct("doc_id", "n")).alias("p"))
     fits = lambda a, b: F.least(a, b) * 100 >= F.greatest(a, b) * percent
+    starts = sets.select("doc_id", "n_shingles", "shingles")
     tried = cut(
         postings.join(pivots, "shingle").where((F.col("p.doc_id") < F.col("doc_id")) & fits(F.col("p.n"), F.col("n")))
         .select(F.col("p.doc_id").alias("a"), F.col("doc_id").alias("b")).distinct()
     )
-    links = cut(similar_pairs(tried, texts, classes, percent).union(copies))
+    possible = cut(possible_pairs(tried, starts, classes, percent))
+    links = cut(similar_pairs(possible, texts, classes, percent).union(copies))
     groups = connected_components(links)
     # Documents that share a shingle but are still apart.
     placed = cut(
@@ -212,7 +244,7 @@ def similar_groups(docs: DataFrame, percent: int = SIMILARITY) -> DataFrame:
         .select("a", F.col("doc_id").alias("b")).distinct()
         .join(tried, ["a", "b"], "left_anti")
     )
-    rest = cut(rest)
+    rest = cut(possible_pairs(rest, starts, classes, percent))
     if not rest.isEmpty():
         groups = connected_components(links.union(similar_pairs(rest, texts, classes, percent)))
     return sets.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
