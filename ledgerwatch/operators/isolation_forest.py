@@ -1,8 +1,8 @@
 """Isolation-forest anomaly model (Liu, Ting and Zhou, ICDM 2008) trained on Spark.
 
-Training never gathers the data: every row draws a seeded uniform number and
-joins, independently per tree, the subsample of tree ``t`` when a hash of
-that number and ``t`` falls under ``oversample * psi / n``. Each tree's
+Training never gathers the data: a row joins, independently per tree, the
+subsample of tree ``t`` when a seeded hash of its columns and ``t`` falls under
+``oversample * psi / n``, so that the trees do not depend on the partitioning. Each tree's
 subsample (bounded by ``psi`` rows, whatever the table size) is built into one
 isolation tree by ``groupBy(tree_id).applyInPandas``, so trees are grown in
 parallel. The forest is a small node table (at most ``trees * (2 psi - 1)``
@@ -96,8 +96,7 @@ def tree_nodes(features: DataFrame, feature_columns: Sequence[str], rows: int, t
 
     picks = F.filter(F.sequence(F.lit(0), F.lit(trees - 1)), lambda t: uniform(t) < F.lit(p))
     sampled = (
-        features.select(*[F.col(c).cast("double").alias(c) for c in feature_columns])
-        .withColumn("_r", F.rand(seed))
+        features.select(*[F.col(c).cast("double").alias(c) for c in feature_columns], F.xxhash64(*features.columns, F.lit(seed)).alias("_r"))
         .select(*feature_columns, "_r", F.explode(picks).alias("tree_id"))
         .withColumn("_u", uniform(F.col("tree_id")))
         .drop("_r")
@@ -188,4 +187,4 @@ def train(features: DataFrame, feature_columns: Sequence[str], trees: int = 100,
     digest = hashlib.sha256(
         f"{list(feature_columns)}|{trees}|{eff_psi}|{seed}|{rows}|{fingerprint}".encode()
     ).hexdigest()[:12]
-    return TrainingResult(model, f"iforest-{digest}", rows, nodes)
+    return TrainingResult(model, f"iforest-{digest}", rows, features.sparkSession.createDataFrame(local, NODE_SCHEMA))

@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerwatch.operators import erasure, fx, incidents, payloads
+from ledgerwatch.operators import erasure, fx, incidents, isolation_forest, models, payloads
 from ledgerwatch.plans import batch, payments
 from ledgerwatch.plans.erasure import run_gdpr_erasure
 from ledgerwatch.sources import sinks
@@ -110,3 +110,9 @@ def test_odd_values_do_not_fail(spark):
     assert sorted(str(r.field_name) for r in payloads.explode_fields(messages, keep=()).collect()) == ["None", "a"]
     one = incidents.classify(F.lit(1), F.lit(float("nan")), F.lit(1), F.lit(False))
     assert spark.range(1).select(one["severity"].alias("s")).first().s == "MINOR"
+
+
+def test_the_anomaly_model_does_not_depend_on_the_partitioning(spark, sf_tiny):
+    features = payments.payment_features(spark, sf_tiny)
+    versions = {isolation_forest.train(features.repartition(n), models.FEATURE_COLUMNS, trees=5, psi=64).model_version for n in (1, 3, 7)}
+    assert len(versions) == 1
