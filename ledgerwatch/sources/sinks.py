@@ -111,7 +111,7 @@ def overwrite(df: DataFrame, path: str, partition_by: list[str] | None = None, s
         _remove_own(spark, staging)
 
 
-def write_lines(lines: DataFrame, path: str, order_col: str = "line_no", line_col: str = "line",
+def write_lines(lines: DataFrame, path: str, order_col: str | list[str] = "line_no", line_col: str = "line",
                 single_file: bool = False) -> None:
     """Write an ordered text document as UTF-8 lines.
 
