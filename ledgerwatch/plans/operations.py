@@ -44,6 +44,11 @@ def evidence_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     return evidence.newest_first(dora_incidents_job(spark, data_dir), "classified_at", ["run_id"])
 
 
+def incident_severity_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each incident's severity and report duty moved from one impact estimate to the next."""
+    return incidents.severity_changes(tables.run_events(spark, data_dir), tables.incident_impacts(spark, data_dir))
+
+
 def incident_evidence_markdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """The incident register as the DORA Markdown evidence document."""
     register = dora_incidents_job(spark, data_dir)

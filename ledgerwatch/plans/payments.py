@@ -51,6 +51,11 @@ def aml_scored_payments(spark: SparkSession, data_dir: str, as_of: datetime | st
     return aml.scored_payments(silver) if rules is None else aml.scored_payments(silver, rules)
 
 
+def payments_current(spark: SparkSession, data_dir: str, as_of: datetime | str | None = None) -> DataFrame:
+    """The newest valid delivery of each payment, so that re-delivered payments count once."""
+    return quality.current_payments(silver_rows(spark, data_dir, as_of))
+
+
 def aml_alerts_job(spark: SparkSession, data_dir: str, as_of: datetime | str | None = None) -> DataFrame:
     """The AML alert mart: flagged valid payments with flags, top score and creation time."""
     return aml.build_alerts(silver_rows(spark, data_dir, as_of), as_of)
