@@ -26,6 +26,8 @@ URL_RULES = (
 
 MIN_SUPPORT = 0.002
 MIN_CONFIDENCE = 0.8
+#: In small tables it must also cover this many labelled pages, so that no single page makes a rule.
+MIN_PAGES = 20
 BAD = "label=bad"
 
 
@@ -61,7 +63,8 @@ def mine_block_rules(
     items = labelled.where("bad is not null and size(tokens) > 0").select(
         F.when(F.col("bad"), F.array_append("tokens", F.lit(BAD))).otherwise(F.col("tokens")).alias("items")
     )
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(items)
+    support = max(min_support, min(1.0, MIN_PAGES / max(items.count(), 1)))
+    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=min_confidence).fit(items)
     rules = model.associationRules.where(F.array_contains("consequent", BAD)).select(
         F.array_sort("antecedent").alias("tokens")
     ).withColumn("rule_id", F.xxhash64("tokens"))
