@@ -45,6 +45,7 @@ REMEMBERED = 1_000_000
 TOXIC_SCORE = 0.3
 
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
+_SENTENCE_END = re.compile(r"[.!?\n]+")
 _SPELLED_OUT = re.compile(r"(?<!\S)(?:\S\s){3,}\S(?!\S)")
 
 
@@ -137,9 +138,9 @@ class ToxicityModel:
 
     def scores(self, texts: Iterable[str | None], seen: set[str], matched: dict[str, np.ndarray]) -> np.ndarray:
         """Probability of toxicity of each text; a text is described by its best match for each landmark."""
-        return 1 / (1 + np.exp(-np.clip(self.slope * self.margins(self.features(texts, seen, matched)) + self.shift, -40, 40)))
+        return 1 / (1 + np.exp(-np.clip(self.slope * self.margins(self.best_matches(texts, seen, matched)) + self.shift, -40, 40)))
 
-    def features(self, texts: Iterable[str | None], seen: set[str], matched: dict[str, np.ndarray]) -> np.ndarray:
+    def best_matches(self, texts: Iterable[str | None], seen: set[str], matched: dict[str, np.ndarray]) -> np.ndarray:
         sets = [words_of(t) for t in texts]
         new = list(set().union(*sets) - seen)
         matched.update(self.matches(new))
@@ -148,10 +149,10 @@ class ToxicityModel:
         for row, words in zip(best, sets):
             for word in words & matched.keys():
                 np.maximum(row, matched[word], out=row)
-        return best @ self.transform
+        return best
 
-    def margins(self, features: np.ndarray) -> np.ndarray:
-        return features @ self.weights + self.offset
+    def margins(self, matches: np.ndarray) -> np.ndarray:
+        return matches @ self.transform @ self.weights + self.offset
 
 
 def find_landmarks(texts: list[set[str]], toxic: np.ndarray, most: int = LANDMARKS) -> list[str]:
@@ -170,17 +171,25 @@ def find_landmarks(texts: list[set[str]], toxic: np.ndarray, most: int = LANDMAR
 
 
 def fit_toxicity(rows: list[tuple[str, int]]) -> ToxicityModel:
-    """Fit the machine (hinge loss, classes weighted alike) and its probabilities to (text, toxic) rows."""
+    """Fit the machine (hinge loss, classes weighted alike) and its probabilities to (text, toxic) rows.
+
+    Toxic texts also teach by those of their sentences that match a landmark, so
+    that one insult is enough.
+    """
     toxic = np.array([x for _, x in rows], int)
     model = ToxicityModel(find_landmarks([words_of(t) for t, _ in rows], toxic))
     if not model.landmarks:
         return model
-    x, y = model.features([t for t, _ in rows], set(), {}), 2 * toxic - 1
+    sentences = [s for text, label in rows if label for s in _SENTENCE_END.split(text)]
+    x, parts = (model.best_matches(texts, set(), {}) for texts in ([t for t, _ in rows], sentences))
+    parts = parts[parts.max(axis=1, initial=0) > 0.5]
+    x, toxic = np.concatenate([x, parts]), np.concatenate([toxic, np.ones(len(parts), int)])
+    y = 2 * toxic - 1
     weight = np.where(toxic == 1, 0.5 / max(toxic.sum(), 1), 0.5 / max((1 - toxic).sum(), 1))
     for step in range(1, 3001):
         wrong = weight * y * (y * model.margins(x) < 1)
         rate = 2.0 / math.sqrt(step)
-        model.weights += rate * (wrong @ x - 1e-3 * model.weights)
+        model.weights += rate * (wrong @ x @ model.transform - 1e-3 * model.weights)
         model.offset += rate * wrong.sum()
     margin = model.margins(x)
     model.slope, model.shift = 1.0, 0.0
