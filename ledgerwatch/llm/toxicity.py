@@ -191,7 +191,7 @@ def fit_toxicity(rows: list[tuple[str, int]]) -> ToxicityModel:
         rate = 2.0 / math.sqrt(step)
         model.weights += rate * (wrong @ x @ model.transform - 1e-3 * model.weights)
         model.offset += rate * wrong.sum()
-    margin = model.margins(x)
+    margin, toxic = model.margins(x[: len(rows)]), toxic[: len(rows)]  # probabilities are those of whole texts
     model.slope, model.shift = 1.0, 0.0
     for _ in range(100):  # Newton steps of a logistic fit with softened targets
         p = 1 / (1 + np.exp(-np.clip(model.slope * margin + model.shift, -30, 30)))
