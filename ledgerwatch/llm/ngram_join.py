@@ -194,6 +194,19 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, classes: np.ndarray, percen
     return pairs.join(side("b"), "b").join(side("a"), "a").mapInPandas(run, "a long, b long")
 
 
+def share_enough(pairs: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) out of one row for each shared early shingle (a, a_n, b, b_n), without those that share too few.
+
+    The early shingles of one of the two sets all come before what is unknown of
+    the other, so the overlap is at most what they share and the rest of that set.
+    """
+    up = lambda x, y: F.floor((x + (y - 1)) / y)  # x / y, rounded up
+    rest = lambda n: up(n * percent, 100) - 1
+    needed = up((F.col("a_n") + F.col("b_n")) * percent, 100 + percent)
+    counted = pairs.groupBy("a", "b").agg(F.first("a_n").alias("a_n"), F.first("b_n").alias("b_n"), F.count("*").alias("shared"))
+    return counted.where(F.col("shared") + F.greatest(rest(F.col("a_n")), rest(F.col("b_n"))) >= needed).select("a", "b")
+
+
 def similar_groups(docs: DataFrame, percent: int = SIMILARITY) -> DataFrame:
     """Component of each document under links of at least ``percent`` Jaccard similarity: doc_id, n_shingles, component_id.
 
@@ -223,10 +236,11 @@ def similar_groups(docs: DataFrame, percent: int = SIMILARITY) -> DataFrame:
     pivots = postings.groupBy("shingle").agg(F.min(F.struct("doc_id", "n")).alias("p"))
     fits = lambda a, b: F.least(a, b) * 100 >= F.greatest(a, b) * percent
     starts = sets.select("doc_id", "n_shingles", "shingles")
-    tried = cut(
+    by_pivot = (
         postings.join(pivots, "shingle").where((F.col("p.doc_id") < F.col("doc_id")) & fits(F.col("p.n"), F.col("n")))
-        .select(F.col("p.doc_id").alias("a"), F.col("doc_id").alias("b")).distinct()
+        .select(F.col("p.doc_id").alias("a"), F.col("p.n").alias("a_n"), F.col("doc_id").alias("b"), F.col("n").alias("b_n"))
     )
+    tried = cut(share_enough(by_pivot, percent))  # not all that similar pairs share is counted here; the others come later
     possible = cut(possible_pairs(tried, starts, classes, percent))
     links = cut(similar_pairs(possible, texts, classes, percent).union(copies))
     groups = connected_components(links)
@@ -238,12 +252,12 @@ def similar_groups(docs: DataFrame, percent: int = SIMILARITY) -> DataFrame:
     mixed = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     open_ = placed.join(mixed.select("shingle"), "shingle", "left_semi")
     left = open_.select("shingle", F.col("doc_id").alias("a"), F.col("n").alias("a_n"), F.col("component").alias("a_component"))
-    rest = (
+    apart = (
         left.join(open_, "shingle")
         .where((F.col("a") < F.col("doc_id")) & (F.col("a_component") != F.col("component")) & fits(F.col("a_n"), F.col("n")))
-        .select("a", F.col("doc_id").alias("b")).distinct()
-        .join(tried, ["a", "b"], "left_anti")
+        .select("a", "a_n", F.col("doc_id").alias("b"), F.col("n").alias("b_n"))
     )
+    rest = share_enough(apart, percent).join(tried, ["a", "b"], "left_anti")
     rest = cut(possible_pairs(rest, starts, classes, percent))
     if not rest.isEmpty():
         groups = connected_components(links.union(similar_pairs(rest, texts, classes, percent)))
