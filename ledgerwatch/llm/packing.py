@@ -34,7 +34,7 @@ BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p
 #: A run of white space with the word after it. The tokenizer never joins across the start of such a run.
 _CHUNK = re.compile(r"\s*\S+|\s+")
 #: White space on which Unicode tables differ; texts with it are encoded in one go.
-_RARE_SPACE = re.compile("[\x0b\x0c\x1c-\x1f\x85\xa0  -     　]")
+_RARE_SPACE = re.compile("[\x0b\x0c\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 #: Most chunks remembered by a worker (about 100 MB).
 _REMEMBERED = 600_000
 
