@@ -2,8 +2,8 @@
 
 Documents that share a line are paired through the earliest document that has
 it, so a line in very many documents gives as many pairs and not their square.
-Patience diff aligns each pair, and every aligned common block that is long
-enough is deleted from the later document.
+Patience diff aligns each pair, and every common block that is long enough,
+aligned or among the lines left over, is deleted from the later document.
 """
 
 from __future__ import annotations
@@ -22,6 +22,9 @@ from ledgerwatch.sources.tables import read_table
 #: Words that an aligned common block must have to be deleted.
 BLOCK_WORDS = 50
 
+#: The factor between neighbouring lines in the hash of a run (odd, so that it has an inverse).
+HASH_STEP = 0x9E3779B97F4A7C15
+
 
 def patience_matches(a: list[int], b: list[int]) -> list[tuple[int, int]]:
     """Pairs of places of equal items in ``a`` and ``b``, rising in both: a patience diff.
@@ -66,8 +69,27 @@ def patience_matches(a: list[int], b: list[int]) -> list[tuple[int, int]]:
     return sorted(found)
 
 
+def runs_of(hashes: np.ndarray, words: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """From each line the shortest run of lines that has ``least`` words: its first place, the place after it and its hash.
+
+    Equal runs have equal hashes wherever they stand; the hash of a single line is its own.
+    """
+    total = np.concatenate([[0], np.cumsum(words, dtype=np.int64)])
+    end = np.maximum(np.searchsorted(total, total[:-1] + least), np.arange(len(words)) + 1)
+    start = np.flatnonzero(end < len(total))
+    end = end[start]
+    powers, inverse = (np.cumprod(np.full(len(words) + 1, x, np.uint64)) for x in (HASH_STEP, pow(HASH_STEP, -1, 1 << 64)))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(np.asarray(hashes, np.int64).view(np.uint64) * powers[:-1])])
+    return start, end, ((sums[end] - sums[start]) * inverse[start]).view(np.int64)
+
+
 def repeated_places(earlier: list[int], later: list[int], words: list[int], least: int) -> list[int]:
-    """Places of ``later`` within blocks common to both of at least ``least`` words. Lines without words carry blocks on."""
+    """Places of ``later`` within blocks common to both of at least ``least`` words. Lines without words carry blocks on.
+
+    An alignment rises in both documents and needs lines that occur once, so
+    moved passages and those that either side holds twice can escape it. Blocks
+    among the lines that it leaves are found by their runs of lines.
+    """
     out: list[int] = []
     block: list[int] = []
     last = (-2, -2)
@@ -78,7 +100,25 @@ def repeated_places(earlier: list[int], later: list[int], words: list[int], leas
             block = []
         block.append(j)
         last = (i, j)
-    return out
+    gone = np.zeros(len(later), bool)
+    gone[out] = True
+    b, b_words = np.array(later, np.int64), np.array(words, np.int64)
+    if b_words[~gone].sum() < least:
+        return out
+    # Lines that only the earlier document has are in no common run, whatever their words.
+    known = dict(zip(later, words))
+    a, a_words = np.array(earlier, np.int64), np.array([known.get(x, least) for x in earlier], np.int64)
+    before = np.concatenate([[0], np.cumsum(gone)])
+    covered = np.zeros(len(later) + 1, np.int64)
+    # Runs that begin at a line and, read backwards, runs that end at one: together they cover each block to its ends.
+    for step in (1, -1):
+        start, end, run = runs_of(b[::step], b_words[::step], least)
+        if step < 0:
+            start, end = len(later) - end, len(later) - start
+        common = np.isin(run, runs_of(a[::step], a_words[::step], least)[2]) & (before[start] == before[end])
+        np.add.at(covered, start[common], 1)
+        np.add.at(covered, end[common], -1)
+    return sorted({*out, *np.flatnonzero(np.cumsum(covered[:-1]) > 0).tolist()})
 
 
 def repeated_lines(docs: DataFrame, least_words: int = BLOCK_WORDS) -> DataFrame:

@@ -17,6 +17,30 @@ def test_patience_matches_are_common_and_rise():
     assert line_dedup.patience_matches([1, 5, 5, 2], [1, 5, 5, 2]) == [(0, 0), (1, 1), (2, 2), (3, 3)]
 
 
+def test_moved_and_doubled_passages_go():
+    p, q = [1, 2, 3], [4, 5, 6]
+    words = lambda lines: [20 if x < 10 else 5 for x in lines]
+    gone = lambda a, b: [b[k] for k in line_dedup.repeated_places(a, b, words(b), 50)]
+    assert gone([10, *p, 11, *p, 12], [20, *p, 21]) == p
+    assert gone([10, *p, 11], [20, *p, 21, *p, 22]) == p + p
+    assert gone([10, *p, 11, *q, 12], [20, *q, 21, *p, 22]) == q + p
+    assert gone([10, 1, 2, 11, 3], [1, 2, 3]) == []
+
+
+def test_no_common_block_is_left():
+    draw = random.Random(8)
+    for _ in range(500):
+        a, b = ([draw.randrange(5) for _ in range(draw.randrange(14))] for _ in range(2))
+        words = [x for x in b]  # line x has x words
+        gone = set(line_dedup.repeated_places(a, b, words, 7))
+        common = [
+            set(range(j, j + n)) for n in range(1, len(b) + 1) for j in range(len(b) - n + 1)
+            if sum(words[j : j + n]) >= 7 and any(a[i : i + n] == b[j : j + n] for i in range(len(a) - n + 1))
+        ]
+        assert all(block & gone for block in common)
+        assert gone <= set().union(*common)
+
+
 def test_shared_passages_stay_once(spark):
     draw = random.Random(7)
     line = lambda n: " ".join(f"w{draw.randrange(10**6)}" for _ in range(n))
