@@ -1,7 +1,8 @@
 """Removing passages that repeat across documents, by aligning overlapping pairs line by line.
 
-Documents that share a line are paired through the earliest document that has
-it, so a line in very many documents gives as many pairs and not their square.
+Documents that share a line, or a run of lines long enough to be deleted, are
+paired through the earliest document that has it, so a line in very many
+documents gives as many pairs and not their square.
 Patience diff aligns each pair, and every common block that is long enough,
 aligned or among the lines left over, is deleted from the later document.
 """
@@ -138,8 +139,18 @@ def repeated_lines(docs: DataFrame, least_words: int = BLOCK_WORDS) -> DataFrame
         )
         .groupBy("doc_id").agg(F.min(F.struct("version", "hashes", "words")).alias("x")).select("doc_id", "x.*")
     )
-    worded = lines.select("doc_id", F.explode(F.arrays_zip("hashes", "words")).alias("x")).where("x.words > 0")
-    places = worded.select("doc_id", F.col("x.hashes").alias("line"))
+
+    @F.pandas_udf("array<long>")
+    def shared_keys(hashes: pd.Series, words: pd.Series) -> pd.Series:
+        """Hashes of the lines with words and of the runs that begin at them."""
+        keys = []
+        for h, w in zip(hashes, words, strict=True):
+            start, _, run = runs_of(h, w, least_words)
+            keys.append(np.unique(np.concatenate([h[w > 0], run[w[start] > 0]])))
+        return pd.Series(keys, dtype=object)
+
+    # A run's earliest document has all of it, while those of its lines may each have too little.
+    places = lines.select("doc_id", F.explode(shared_keys("hashes", "words")).alias("line"))
     first = places.groupBy("line").agg(F.min("doc_id").alias("earlier"), F.max("doc_id").alias("last")).where("earlier < last")
     pairs = places.join(first.select("line", "earlier"), "line").where("earlier < doc_id").select("doc_id", "earlier").distinct()
 

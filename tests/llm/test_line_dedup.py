@@ -61,5 +61,13 @@ def test_shared_passages_stay_once(spark):
     assert (by_id[100], by_id[101], by_id[102], by_id[None], by_id[103]) == ("", None, "", passage, "")
 
 
+def test_passage_of_lines_that_are_common_alone(spark):
+    lines = [" ".join(f"w{i}x{k}" for k in range(20)) for i in range(3)]
+    texts = [*(f"own {i}\n{x}" for i, x in enumerate(lines)), *("\n".join([f"own {i}", *lines, f"end {i}"]) for i in (3, 4, 5))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.text for r in line_dedup.without_repeats(docs).collect()}
+    assert found == dict(enumerate([*texts[:4], "own 4\nend 4", "own 5\nend 5"]))
+
+
 def test_empty_table(spark):
     assert line_dedup.without_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
