@@ -9,7 +9,6 @@ a linear machine, whose margin is turned into a probability.
 
 from __future__ import annotations
 
-import math
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
@@ -24,9 +23,8 @@ from ledgerwatch.sources.tables import read_table
 
 #: The model is fitted on about this many labelled texts, drawn from all of them by a hash of the id.
 TRAIN_TEXTS = 5000
-LANDMARKS = 40
-#: A landmark is this many times as frequent in toxic texts as in others.
-TOXIC_RATIO = 12
+#: A landmark occurs in this many toxic texts, and is this many times as frequent in them as in others.
+TOXIC_TEXTS, TOXIC_RATIO = 5, 12
 LANDMARK_LETTERS = range(4, 13)
 
 #: Letters in a subsequence, the weight of each letter that it spans, and the share of a landmark's letters that a
@@ -155,23 +153,23 @@ class ToxicityModel:
         return matches @ self.transform @ self.weights + self.offset
 
 
-def find_landmarks(texts: list[set[str]], toxic: np.ndarray, most: int = LANDMARKS) -> list[str]:
-    """Starts of words that are TOXIC_RATIO times as frequent in toxic texts; the most telling first, none within another."""
+def find_landmarks(texts: list[set[str]], toxic: np.ndarray) -> list[str]:
+    """All starts of words that are TOXIC_RATIO times as frequent in toxic texts; the most telling first, none within another."""
     starts = lambda words: {w[:n] for w in map(plain, words) for n in LANDMARK_LETTERS if n <= len(w)}
     bad = Counter(p for t, x in zip(texts, toxic) if x for p in starts(t))
-    bad = {p: n for p, n in bad.items() if n >= max(3, 0.015 * int(toxic.sum()))}
+    bad = {p: n for p, n in bad.items() if n >= TOXIC_TEXTS}
     clean = Counter(p for t, x in zip(texts, toxic) if not x for p in starts(t) & bad.keys())
     cost = TOXIC_RATIO * int(toxic.sum()) / max(int((1 - toxic).sum()), 1)
     gain = {p: n - cost * clean[p] for p, n in bad.items()}
     found: list[str] = []
     for piece in sorted((p for p, g in gain.items() if g > 0), key=lambda p: (-gain[p], -len(p), p)):
-        if len(found) < most and not any(piece.startswith(f) or f.startswith(piece) for f in found):
+        if not any(piece.startswith(f) or f.startswith(piece) for f in found):
             found.append(piece)
     return found
 
 
 def fit_toxicity(rows: list[tuple[str, int]]) -> ToxicityModel:
-    """Fit the machine (hinge loss, classes weighted alike) and its probabilities to (text, toxic) rows.
+    """Fit the machine (squared hinge loss, classes weighted alike) and its probabilities to (text, toxic) rows.
 
     Toxic texts also teach by those of their sentences that match a landmark, so
     that one insult is enough.
@@ -186,11 +184,14 @@ def fit_toxicity(rows: list[tuple[str, int]]) -> ToxicityModel:
     x, toxic = np.concatenate([x, parts]), np.concatenate([toxic, np.ones(len(parts), int)])
     y = 2 * toxic - 1
     weight = np.where(toxic == 1, 0.5 / max(toxic.sum(), 1), 0.5 / max((1 - toxic).sum(), 1))
-    for step in range(1, 3001):
-        wrong = weight * y * (y * model.margins(x) < 1)
-        rate = 2.0 / math.sqrt(step)
-        model.weights += rate * (wrong @ x @ model.transform - 1e-3 * model.weights)
-        model.offset += rate * wrong.sum()
+    z, w = np.column_stack([x @ model.transform, np.ones(len(x))]), np.zeros(len(model.landmarks) + 1)
+    ridge = np.diag([*np.full(len(model.landmarks), 1e-3), 1e-9])
+    for _ in range(100):  # Newton steps, which give landmarks of few texts their full weight too
+        wrong = weight * (y * (z @ w) < 1)
+        last, w = w, np.linalg.solve(z.T @ (wrong[:, None] * z) + ridge, z.T @ (wrong * y))
+        if np.allclose(last, w):
+            break
+    model.weights, model.offset = w[:-1], float(w[-1])
     margin, toxic = model.margins(x[: len(rows)]), toxic[: len(rows)]  # probabilities are those of whole texts
     model.slope, model.shift = 1.0, 0.0
     for _ in range(100):  # Newton steps of a logistic fit with softened targets
