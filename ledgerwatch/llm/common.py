@@ -61,3 +61,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
                 links.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
             )
         state = now
+
+
+#: A key with more than one in this many rows is hot; there can't be more hot keys than this.
+HOT_SHARE = 1000
+
+
+def look_up(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """Left join of ``rows`` with ``lookup``, which has one row for each value of ``key``; null keys find nothing.
+
+    Rows with hot keys meet their lookup rows, at most ``HOT_SHARE``, by
+    broadcast, so that no task gathers them. ``rows`` is read three times.
+    """
+    counts = rows.where(F.col(key).isNotNull()).groupBy(key).count()
+    total = rows.count()
+    hot = F.broadcast(cut(counts.where(F.col("count") * HOT_SHARE > total).select(key)))
+    found = rows.join(F.broadcast(lookup.join(hot, key, "left_semi")), key)
+    return found.unionByName(rows.join(hot, key, "left_anti").join(lookup, key, "left"))
