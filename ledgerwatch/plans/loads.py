@@ -46,7 +46,7 @@ def load_counterparties(spark: SparkSession, exports: str, warehouse: Warehouse,
     if sinks.table_exists(spark, path):
         sinks.overwrite(history.merge_batch(spark.read.parquet(path), loaded), path)
     else:
-        sinks.overwrite(history.build_history(warehouse.read(spark, "bronze", "counterparties")), path, staged=False)
+        sinks.overwrite(history.build_history(warehouse.read(spark, "bronze", "counterparties")), path)
     return added
 
 

@@ -2,27 +2,33 @@
 
 Tables live at ``<root>/<layer>/<table>``. Appends check the target schema
 first (an extra or missing column is rejected instead of silently evolving
-the table). A table rewritten from its own contents is first materialised to
-a staging folder under the shared work folder, because Spark must not
-overwrite files it is still reading; the staging folder is removed afterwards.
+the table). A replaced table is written beside the old one and then takes its
+place by a rename, so that an interrupted job leaves the old table or the new
+one. Tables partitioned by day can lose rows without being replaced: only days
+that hold such rows are written again. Both need a file system whose folder
+renames are atomic.
 """
 
 from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerwatch.session import work_folder
-
+from ledgerwatch.functions.time import utc_date
 
 #: Tables that streams append to are partitioned by load, so that a replayed batch replaces its own rows only.
 LOAD_COLUMN = "stream_batch"
 
+#: Partition column of tables that lose rows by age or on request.
+DAY_COLUMN = "stored_day"
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -48,16 +54,25 @@ def _fs_path(spark: SparkSession, path: str):
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a written table (a ``_SUCCESS`` marker or data files)."""
-    fs, hpath = _fs_path(spark, path)
-    return bool(fs.exists(hpath))
+    """True when ``path`` holds a written table; first finishes a replacement that was interrupted."""
+    fs, table = _fs_path(spark, path)
+    if not fs.exists(table) and fs.exists(_fs_path(spark, f"{path}.new/_SUCCESS")[1]):
+        fs.rename(_fs_path(spark, f"{path}.new")[1], table)
+    _discard_old(spark, path)
+    return bool(fs.exists(table))
+
 
+def _discard_old(spark: SparkSession, path: str) -> None:
+    """Overwrite what a replaced table held with an empty file, then remove that file and its folder."""
+    fs, old = _fs_path(spark, f"{path}.old")
+    if fs.exists(old):
+        empty(spark, f"{path}.old")
+        fs.delete(old, True)
 
-def _remove_own(spark: SparkSession, path: str) -> None:
-    """Remove a staging folder this module created in the same run."""
-    fs, hpath = _fs_path(spark, path)
-    if fs.exists(hpath):
-        fs.delete(hpath, True)
+
+def empty(spark: SparkSession, path: str) -> None:
+    """Overwrite a table, or one partition of it, with no rows."""
+    spark.createDataFrame([], "no_column string").write.mode("overwrite").parquet(path)
 
 
 def append(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -87,28 +102,56 @@ def create_if_absent(spark: SparkSession, path: str, schema: StructType) -> bool
     return True
 
 
-def overwrite(df: DataFrame, path: str, partition_by: list[str] | None = None, staged: bool = True) -> None:
-    """Replace a table (schema included) with ``df``.
+def overwrite(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+    """Replace a table (schema included) with ``df``, which may be computed from the very table it replaces.
 
-    With ``staged`` the rows are first written to a staging folder, so ``df``
-    may be computed from the very table it replaces; the old files are gone
-    once the target is rewritten. Rows of a table that streams append to stay in
-    the folders of their loads.
+    The old files are gone afterwards. Rows of a table that streams append to
+    stay in the folders of their loads.
     """
     spark = df.sparkSession
+    table_exists(spark, path)
     partition_by = partition_by or [LOAD_COLUMN] * (LOAD_COLUMN in df.columns)
-    source = df
-    staging = None
-    if staged:
-        staging = work_folder(spark, "staging")
-        df.write.mode("overwrite").parquet(staging)
-        source = spark.read.parquet(staging)
-    writer = source.write.mode("overwrite")
+    writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    if staging is not None:
-        _remove_own(spark, staging)
+    writer.parquet(f"{path}.new")
+    fs, table = _fs_path(spark, path)
+    if fs.exists(table):
+        fs.rename(table, _fs_path(spark, f"{path}.old")[1])
+    fs.rename(_fs_path(spark, f"{path}.new")[1], table)
+    _discard_old(spark, path)
+    spark.catalog.refreshByPath(path)
+
+
+def write_by_day(df: DataFrame, path: str, time_column: str) -> None:
+    """Write a new table partitioned by the UTC date of ``time_column``; rows without a time share a partition."""
+    df.withColumn(DAY_COLUMN, utc_date(time_column)).write.partitionBy(DAY_COLUMN).parquet(path)
+
+
+def delete_rows(spark: SparkSession, path: str, mark: Callable[[DataFrame], DataFrame], days: Column | None = None) -> int:
+    """Delete rows of a table partitioned by day; returns how many.
+
+    ``mark`` adds a column ``doomed``, true for the rows to delete. Days without
+    such rows keep their files, days with nothing else are emptied, and the
+    others are written beside the old files, which the commit then replaces.
+    ``days`` narrows the partitions looked at.
+    """
+    def marked(only: Column | None) -> DataFrame:
+        table = spark.read.parquet(path)
+        return mark(table if only is None else table.where(only))
+
+    found = marked(days).groupBy(DAY_COLUMN).agg(F.count("*").alias("n"), F.count_if("doomed").alias("doomed"))
+    counts = found.where("doomed > 0").collect()
+    partly = [r[DAY_COLUMN] for r in counts if r.doomed < r.n]
+    if partly:
+        chosen = F.col(DAY_COLUMN).isin([d for d in partly if d is not None])
+        kept = marked(chosen | F.col(DAY_COLUMN).isNull() if None in partly else chosen).where("NOT coalesce(doomed, false)")
+        writer = kept.drop("doomed").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(DAY_COLUMN).parquet(path)
+    whole = [f"{path}/{DAY_COLUMN}={r[DAY_COLUMN] or '__HIVE_DEFAULT_PARTITION__'}" for r in counts if r.doomed == r.n]
+    with ThreadPoolExecutor(8) as pool:
+        list(pool.map(lambda day: empty(spark, day), whole))
+    return sum(r.doomed for r in counts)
 
 
 def write_lines(lines: DataFrame, path: str, order_col: str | list[str] = "line_no", line_col: str = "line",
@@ -120,8 +163,9 @@ def write_lines(lines: DataFrame, path: str, order_col: str | list[str] = "line_
     funnels everything through one task to produce one file and is meant for
     small evidence documents only.
     """
-    ordered = lines.orderBy(order_col).select(line_col)
     if single_file:
-        ordered = ordered.coalesce(1)
-    ordered.write.mode("overwrite").text(path)
+        ordered = lines.repartition(1).sortWithinPartitions(order_col)
+    else:
+        ordered = lines.orderBy(order_col)
+    ordered.select(line_col).write.mode("overwrite").text(path)
 

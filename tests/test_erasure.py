@@ -63,10 +63,10 @@ def test_erasure_run_rewrites_and_reruns_clean(spark, sf_tiny):
     wh = Warehouse(work_folder(spark, "erasure-test"))
     bronze = spark.read.parquet(f"{sf_tiny}/payment_events.parquet")
     labelled = quality.label_payments(bronze)
-    sinks.overwrite(bronze, wh.path("bronze", "raw_payments"), staged=False)
-    sinks.overwrite(quality.good_rows(labelled), wh.path("silver", "payments_clean"), staged=False)
-    sinks.overwrite(privacy.fact_payments(quality.good_rows(labelled)), wh.path("gold", "fact_payments"), staged=False)
-    sinks.overwrite(spark.read.parquet(f"{sf_tiny}/erasure_requests.parquet"), wh.path("compliance", "erasure_requests"), staged=False)
+    sinks.overwrite(bronze, wh.path("bronze", "raw_payments"))
+    sinks.overwrite(quality.good_rows(labelled), wh.path("silver", "payments_clean"))
+    sinks.overwrite(privacy.fact_payments(quality.good_rows(labelled)), wh.path("gold", "fact_payments"))
+    sinks.overwrite(spark.read.parquet(f"{sf_tiny}/erasure_requests.parquet"), wh.path("compliance", "erasure_requests"))
     before = {k: spark.read.parquet(wh.path(*k)).count() for k in
               [("bronze", "raw_payments"), ("silver", "payments_clean"), ("gold", "fact_payments")]}
     expected = {r.request_id: r for r in erasure_jobs.gdpr_erasure_job(spark, sf_tiny).collect()}
