@@ -4,8 +4,8 @@ Tables live at ``<root>/<layer>/<table>``. Appends check the target schema
 first (an extra or missing column is rejected instead of silently evolving
 the table). A replaced table is written beside the old one and then takes its
 place by a rename, so that an interrupted job leaves the old table or the new
-one. Tables partitioned by day can lose rows without being replaced: only days
-that hold such rows are written again. Both need a file system whose folder
+one. Tables partitioned by period can lose rows without being replaced: only
+periods that hold such rows are written again. Both need a file system whose folder
 renames are atomic.
 """
 
@@ -26,8 +26,8 @@ from ledgerwatch.functions.time import utc_date
 #: Tables that streams append to are partitioned by load, so that a replayed batch replaces its own rows only.
 LOAD_COLUMN = "stream_batch"
 
-#: Partition column of tables that lose rows by age or on request.
-DAY_COLUMN = "stored_day"
+#: Partition column of tables that lose rows by age or on request: the first day of a period.
+PERIOD_COLUMN = "stored_from"
 
 
 @dataclass(frozen=True)
@@ -66,13 +66,13 @@ def _discard_old(spark: SparkSession, path: str) -> None:
     """Overwrite what a replaced table held with an empty file, then remove that file and its folder."""
     fs, old = _fs_path(spark, f"{path}.old")
     if fs.exists(old):
-        empty(spark, f"{path}.old")
+        empty(spark, f"{path}.old", spark.read.parquet(f"{path}.old").schema)
         fs.delete(old, True)
 
 
-def empty(spark: SparkSession, path: str) -> None:
+def empty(spark: SparkSession, path: str, schema: StructType) -> None:
     """Overwrite a table, or one partition of it, with no rows."""
-    spark.createDataFrame([], "no_column string").write.mode("overwrite").parquet(path)
+    spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
 
 
 def append(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -123,34 +123,49 @@ def overwrite(df: DataFrame, path: str, partition_by: list[str] | None = None) -
     spark.catalog.refreshByPath(path)
 
 
-def write_by_day(df: DataFrame, path: str, time_column: str) -> None:
-    """Write a new table partitioned by the UTC date of ``time_column``; rows without a time share a partition."""
-    df.withColumn(DAY_COLUMN, utc_date(time_column)).write.partitionBy(DAY_COLUMN).parquet(path)
+def write_by_period(df: DataFrame, path: str, time: Column | str, period: str = "month") -> None:
+    """Write a new table partitioned by the UTC month, or another ``period`` (day, week), of ``time``.
+
+    Rows without a time share a partition. Rows are dealt by period first, so that
+    each gets few files; adaptive execution splits one that is too large for a
+    task. Choose days for tables of which a month takes long to write.
+    """
+    start = F.date_trunc(period, utc_date(time)).cast("date")
+    df.withColumn(PERIOD_COLUMN, start).hint("rebalance", PERIOD_COLUMN).write.partitionBy(PERIOD_COLUMN).parquet(path)
 
 
-def delete_rows(spark: SparkSession, path: str, mark: Callable[[DataFrame], DataFrame], days: Column | None = None) -> int:
-    """Delete rows of a table partitioned by day; returns how many.
+def delete_rows(spark: SparkSession, path: str, mark: Callable[[DataFrame], DataFrame], periods: Column | None = None) -> int:
+    """Delete rows of a table; returns how many.
 
-    ``mark`` adds a column ``doomed``, true for the rows to delete. Days without
-    such rows keep their files, days with nothing else are emptied, and the
-    others are written beside the old files, which the commit then replaces.
-    ``days`` narrows the partitions looked at.
+    ``mark`` adds a column ``doomed``, true for the rows to delete. In a table
+    partitioned by period, periods without such rows keep their files, periods
+    with nothing else are emptied, and the others are written beside the old
+    files, which the commit then replaces; ``periods`` narrows the partitions
+    looked at. Any other table is replaced if it has such rows.
     """
+    if PERIOD_COLUMN not in spark.read.parquet(path).columns:
+        marked_rows = mark(spark.read.parquet(path))
+        doomed = marked_rows.where("doomed").count()
+        if doomed:
+            overwrite(marked_rows.where("NOT coalesce(doomed, false)").drop("doomed"), path)
+        return doomed
+
     def marked(only: Column | None) -> DataFrame:
         table = spark.read.parquet(path)
         return mark(table if only is None else table.where(only))
 
-    found = marked(days).groupBy(DAY_COLUMN).agg(F.count("*").alias("n"), F.count_if("doomed").alias("doomed"))
+    found = marked(periods).groupBy(PERIOD_COLUMN).agg(F.count("*").alias("n"), F.count_if("doomed").alias("doomed"))
     counts = found.where("doomed > 0").collect()
-    partly = [r[DAY_COLUMN] for r in counts if r.doomed < r.n]
+    partly = [r[PERIOD_COLUMN] for r in counts if r.doomed < r.n]
     if partly:
-        chosen = F.col(DAY_COLUMN).isin([d for d in partly if d is not None])
-        kept = marked(chosen | F.col(DAY_COLUMN).isNull() if None in partly else chosen).where("NOT coalesce(doomed, false)")
+        chosen = F.col(PERIOD_COLUMN).isin([d for d in partly if d is not None])
+        kept = marked(chosen | F.col(PERIOD_COLUMN).isNull() if None in partly else chosen).where("NOT coalesce(doomed, false)")
         writer = kept.drop("doomed").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(DAY_COLUMN).parquet(path)
-    whole = [f"{path}/{DAY_COLUMN}={r[DAY_COLUMN] or '__HIVE_DEFAULT_PARTITION__'}" for r in counts if r.doomed == r.n]
+        writer.partitionBy(PERIOD_COLUMN).parquet(path)
+    whole = [f"{path}/{PERIOD_COLUMN}={r[PERIOD_COLUMN] or '__HIVE_DEFAULT_PARTITION__'}" for r in counts if r.doomed == r.n]
+    schema = spark.read.parquet(path).drop(PERIOD_COLUMN).schema
     with ThreadPoolExecutor(8) as pool:
-        list(pool.map(lambda day: empty(spark, day), whole))
+        list(pool.map(lambda part: empty(spark, part, schema), whole))
     return sum(r.doomed for r in counts)
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerwatch.functions.time import ts_lit
-from ledgerwatch.operators import aml, payloads, quality
+from ledgerwatch.operators import aml, erasure, payloads, quality
 from ledgerwatch.schemas import PAYMENT_COLUMNS, RAW_PAYMENTS
 from ledgerwatch.sources.sinks import LOAD_COLUMN
 
@@ -59,8 +59,11 @@ def load_folder_writer(checkpoint: str, *outputs: tuple[str, Callable[[DataFrame
 
     def write(batch: DataFrame, batch_id: int) -> None:
         load = f"{BATCH_COLUMN}={stream_name(batch.sparkSession, checkpoint)}-{batch_id}"
+        if len(outputs) > 1:
+            batch.persist()
         for path, prepare in outputs:
             prepare(batch).write.mode("overwrite").parquet(f"{path}/{load}")
+        batch.unpersist()
 
     return write
 
@@ -85,11 +88,21 @@ def ingest_landing_to_bronze(spark: SparkSession, landing_dir: str, bronze_path:
     return start_sink(decoded, load_folder_writer(checkpoint, (bronze_path, lambda rows: rows)), checkpoint, available_now)
 
 
-def ingest_topic_to_bronze(records: DataFrame, bronze_path: str, checkpoint: str,
-                           as_of: datetime | str | None = None, available_now: bool = False) -> StreamingQuery:
-    """Stream topic records (envelope columns) into bronze; NULL values are dropped."""
+def ingest_topic_to_bronze(records: DataFrame, bronze_path: str, checkpoint: str, as_of: datetime | str | None = None,
+                           available_now: bool = False, requests_path: str | None = None) -> StreamingQuery:
+    """Stream topic records (envelope columns) into bronze; NULL values are dropped.
+
+    With ``requests_path``, payments of IBANs that an erasure request there names
+    are left out. The requests are read for each batch, so that a running stream
+    respects new ones.
+    """
+    def allowed(rows: DataFrame) -> DataFrame:
+        if requests_path is None:
+            return rows
+        return erasure.without_requested(rows, rows.sparkSession.read.parquet(requests_path))
+
     decoded = stamp(payloads.decode_payloads(records, keep=()), as_of)
-    return start_sink(decoded, load_folder_writer(checkpoint, (bronze_path, lambda rows: rows)), checkpoint, available_now)
+    return start_sink(decoded, load_folder_writer(checkpoint, (bronze_path, allowed)), checkpoint, available_now)
 
 
 def silver_split_stream(bronze: DataFrame, silver_path: str, quarantine_path: str, checkpoint: str,
