@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwatch.llm.common import in_fold
+from ledgerwatch.llm.common import cut, in_fold
 from ledgerwatch.sources.tables import read_table
 
 #: The model is fitted on about this many labelled texts, drawn from all of them by a hash of the id.
@@ -27,17 +27,20 @@ TRAIN_TEXTS = 5000
 TOXIC_TEXTS, TOXIC_RATIO = 5, 12
 LANDMARK_LETTERS = range(4, 13)
 
-#: Letters in a subsequence, the weight of each letter that it spans, and the share of a landmark's letters that a
-#: word must hold to be compared at all.
-SUBSEQUENCE, DECAY, SHARED_LETTERS = 3, 0.8, 0.75
+#: Letters in a subsequence and the weight of each letter that it spans.
+SUBSEQUENCE, DECAY = 3, 0.8
+#: A landmark meets a word that holds this share of its neighbouring letters in order, up to this many places apart.
+SHARED_PAIRS, PAIR_SPAN = 0.6, 3
 #: Kernel values are raised to this power, so that near misses count for little.
 POWER = 4
 
 #: A landmark is compared with the start of a word: with as many letters as its own and some to spare for inserted ones.
+#: Longer words are also compared from each of their later letters on.
 SPARE_LETTERS = 3
 LETTERS = LANDMARK_LETTERS[-1] + SPARE_LETTERS
-#: Words that a task remembers.
+#: Words that a task remembers, and letters of words that it compares at once.
 REMEMBERED = 1_000_000
+LETTERS_AT_ONCE = 300_000
 
 #: From this score on, a text counts as toxic.
 TOXIC_SCORE = 0.3
@@ -64,17 +67,35 @@ def coded(pieces: list[str]) -> np.ndarray:
 
 
 def letters(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Letter codes of the words without their other signs, then of the parts between those; and the word of each row."""
+    """Letter codes of the words without their other signs, then of the parts between those; and the word of each row.
+
+    What is longer than a row has more rows, one from each later letter on.
+    """
     pieces, owner = [], []
     for i, word in enumerate(words):
-        pieces.append(plain(word))
-        owner.append(i)
-        if len(pieces[-1]) <= len(word) and len(parts := [p for p in _NOT_LETTERS.split(word) if len(p) > 3]) > 1:
-            pieces += ["^" + p for p in parts]
-            owner += [i] * len(parts)
+        found = [plain(word)]
+        if len(found[0]) <= len(word) and len(parts := [p for p in _NOT_LETTERS.split(word) if len(p) > 3]) > 1:
+            found += ["^" + p for p in parts]
+        if len(found[0]) > LETTERS:
+            found += ["^" + found[0][k : k + LETTERS - 1] for k in range(2, len(found[0]) - LANDMARK_LETTERS[0] + 2)]
+        pieces += found
+        owner += [i] * len(found)
     return coded(pieces), np.array(owner, np.int64)
 
 
+def in_parts(words: Iterable[str]) -> Iterator[list[str]]:
+    """The words in lists of about LETTERS_AT_ONCE letters; a longer word comes alone."""
+    part, size = [], 0
+    for word in words:
+        if part and size + len(word) > LETTERS_AT_ONCE:
+            yield part
+            part, size = [], 0
+        part.append(word)
+        size += len(word)
+    if part:
+        yield part
+
+
 def subsequence_kernel(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Gap-weighted kernel of the rows of two arrays of letter codes, over subsequences of SUBSEQUENCE letters."""
     n, width, size = len(a), a.shape[1], b.shape[1]
@@ -92,17 +113,18 @@ def subsequence_kernel(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return sum(same[j][i] * before[j, i] for j in range(size) for i in range(width))
 
 
-def likeness(codes: np.ndarray, landmark: np.ndarray) -> np.ndarray:
-    """Normalized kernel (0 to 1) of a landmark with the start of each row, as long as it or with inserted letters."""
-    size = int((landmark > 0).sum())
-    target = landmark[None, :size]
-    own = float(subsequence_kernel(target, target)[0])
+def likeness(codes: np.ndarray, landmarks: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """Normalized kernel (0 to 1) of each row's start with its landmark, as long as it or with inserted letters.
+
+    The landmarks have equal lengths; ``own`` is the kernel of each with itself.
+    """
+    size = landmarks.shape[1]
     best = np.zeros(len(codes))
     wide = codes[:, : size + SPARE_LETTERS]
-    near = np.flatnonzero(subsequence_kernel(wide, target) >= 0.5 * own)
+    near = np.flatnonzero(subsequence_kernel(wide, landmarks) >= 0.5 * own)
     for start in (codes[near, :size], wide[near]):
         if len(near):
-            value = subsequence_kernel(start, target) / np.sqrt(own * np.maximum(subsequence_kernel(start, start), 1e-9))
+            value = subsequence_kernel(start, landmarks[near]) / np.sqrt(own[near] * np.maximum(subsequence_kernel(start, start), 1e-9))
             best[near] = np.maximum(best[near], np.minimum(value, 1))
     return best
 
@@ -113,26 +135,51 @@ class ToxicityModel:
     def __init__(self, landmarks: list[str]):
         self.landmarks = landmarks
         self.codes = coded(landmarks)
-        own = np.array([likeness(self.codes, code) for code in self.codes]).reshape(len(landmarks), len(landmarks))
+        self.sizes = np.array([len(piece) for piece in landmarks])
+        self.own = subsequence_kernel(self.codes, self.codes)
+        everyone = np.indices((len(landmarks),) * 2).reshape(2, -1)
+        own = self.compare(self.codes, *everyone).reshape(len(landmarks), len(landmarks)).T
         values, vectors = np.linalg.eigh(np.minimum(own, own.T) ** POWER)
         self.transform = vectors / np.sqrt(np.maximum(values, 0.1))
         self.weights, self.offset, self.slope, self.shift = np.zeros(len(landmarks)), 0.0, 1.0, -3.0
-
-    def matches(self, words: list[str]) -> dict[str, np.ndarray]:
+        # Index of the landmarks by their neighbouring letters.
+        self.alphabet = np.array(sorted({ord(c) for c in "".join(landmarks)}))
+        pairs = sorted({p for piece in landmarks for p in zip(piece, piece[1:])})
+        self.pair = np.full((self.alphabet.size + 1,) * 2, len(pairs))
+        self.pair_of_landmark = np.zeros((len(pairs), len(landmarks)), np.float32)
+        for i, (a, b) in enumerate(pairs):
+            self.pair[np.searchsorted(self.alphabet, ord(a)), np.searchsorted(self.alphabet, ord(b))] = i
+            self.pair_of_landmark[i] = [a + b in piece for piece in landmarks]
+
+    def compare(self, codes: np.ndarray, rows: np.ndarray, landmarks: np.ndarray) -> np.ndarray:
+        """Likeness of rows of letter codes with landmarks, pair by pair; landmarks of one length go together."""
+        found = np.zeros(len(rows))
+        for size in np.unique(self.sizes[landmarks]):
+            pairs = np.flatnonzero(self.sizes[landmarks] == size)
+            for part in np.array_split(pairs, len(pairs) // 20_000 + 1):
+                found[part] = likeness(codes[rows[part]], self.codes[landmarks[part], :size], self.own[landmarks[part]])
+        return found
+
+    def near(self, codes: np.ndarray) -> np.ndarray:
+        """Which rows of letter codes hold enough of each landmark's neighbouring letters in order."""
+        place = np.minimum(np.searchsorted(self.alphabet, codes), self.alphabet.size - 1)
+        known = np.where(self.alphabet[place] == codes, place, self.alphabet.size)
+        held = np.zeros((len(codes), len(self.pair_of_landmark) + 1), np.float32)
+        rows = np.arange(len(codes))[:, None]
+        for gap in range(1, PAIR_SPAN + 1):
+            held[rows, self.pair[known[:, :-gap], known[:, gap:]]] = 1
+        return held[:, :-1] @ self.pair_of_landmark >= SHARED_PAIRS * self.pair_of_landmark.sum(axis=0)
+
+    def matches(self, words: Iterable[str]) -> dict[str, np.ndarray]:
         """Kernel values, relative to the landmark's own and at most 1, of the words that match any landmark."""
-        if not words or not self.landmarks:
-            return {}
-        codes, owner = letters(words)
-        masks = np.bitwise_or.accumulate(np.where(codes > 0, 1 << (codes % 61), 0), axis=1)  # letters up to each place
-        values = np.zeros((len(words), len(self.landmarks)), np.float32)
-        for j, landmark in enumerate(self.landmarks):
-            mask = masks[:, len(landmark) + SPARE_LETTERS - 1]
-            held = sum((mask >> (ord(c) % 61)) & 1 for c in landmark)
-            near = np.flatnonzero(held >= SHARED_LETTERS * len(landmark))
-            for part in np.array_split(near, len(near) // 20_000 + 1):
-                if len(part):
-                    np.maximum.at(values[:, j], owner[part], likeness(codes[part], self.codes[j]) ** POWER)
-        return {words[i]: values[i] for i in np.flatnonzero(values.max(axis=1) > 0.1)}
+        found: dict[str, np.ndarray] = {}
+        for part in in_parts(words) if self.landmarks else ():
+            codes, owner = letters(part)
+            values = np.zeros((len(part), len(self.landmarks)), np.float32)
+            rows, near = np.nonzero(self.near(codes))
+            np.maximum.at(values, (owner[rows], near), self.compare(codes, rows, near) ** POWER)
+            found |= {part[i]: values[i].copy() for i in np.flatnonzero(values.max(axis=1) > 0.1)}
+        return found
 
     def scores(self, texts: Iterable[str | None], seen: set[str], matched: dict[str, np.ndarray]) -> np.ndarray:
         """Probability of toxicity of each text; a text is described by its best match for each landmark."""
@@ -140,7 +187,7 @@ class ToxicityModel:
 
     def best_matches(self, texts: Iterable[str | None], seen: set[str], matched: dict[str, np.ndarray]) -> np.ndarray:
         sets = [words_of(t) for t in texts]
-        new = list(set().union(*sets) - seen)
+        new = set().union(*sets) - seen
         matched.update(self.matches(new))
         seen.update(new)
         best = np.zeros((len(sets), len(self.landmarks)))
@@ -153,35 +200,65 @@ class ToxicityModel:
         return matches @ self.transform @ self.weights + self.offset
 
 
-def find_landmarks(texts: list[set[str]], toxic: np.ndarray) -> list[str]:
-    """All starts of words that are TOXIC_RATIO times as frequent in toxic texts; the most telling first, none within another."""
-    starts = lambda words: {w[:n] for w in map(plain, words) for n in LANDMARK_LETTERS if n <= len(w)}
-    bad = Counter(p for t, x in zip(texts, toxic) if x for p in starts(t))
-    bad = {p: n for p, n in bad.items() if n >= TOXIC_TEXTS}
-    clean = Counter(p for t, x in zip(texts, toxic) if not x for p in starts(t) & bad.keys())
-    cost = TOXIC_RATIO * int(toxic.sum()) / max(int((1 - toxic).sum()), 1)
-    gain = {p: n - cost * clean[p] for p, n in bad.items()}
+def find_landmarks(rows: DataFrame, toxic: int, clean: int) -> list[str]:
+    """All starts of words that are TOXIC_RATIO times as frequent in toxic texts; the most telling first, none within another.
+
+    The tasks count the starts; only those that pass both tests reach the driver.
+    """
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for low in range(0, len(batch), 200):
+                counts: dict[int, Counter] = {0: Counter(), 1: Counter()}
+                for text, label in batch[low : low + 200].itertuples(index=False):
+                    counts[label].update({w[:n] for w in map(plain, words_of(text)) for n in LANDMARK_LETTERS if n <= len(w)})
+                for label, found in filter(lambda item: item[1], counts.items()):
+                    yield pd.DataFrame({"piece": list(found), "toxic": label, "n": list(found.values())}, columns=["piece", "toxic", "n"])
+
+    counted = rows.select("text", "toxic").mapInPandas(count, "piece string, toxic int, n long").groupBy("piece").agg(
+        F.sum(F.col("n") * F.col("toxic")).alias("bad"), F.sum(F.col("n") * (1 - F.col("toxic"))).alias("others")
+    )
+    gain = F.col("bad") - TOXIC_RATIO * toxic / max(clean, 1) * F.col("others")
+    pieces = {r.piece: r.gain for r in counted.where(F.col("bad") >= TOXIC_TEXTS).select("piece", gain.alias("gain")).where("gain > 0").collect()}
     found: list[str] = []
-    for piece in sorted((p for p, g in gain.items() if g > 0), key=lambda p: (-gain[p], -len(p), p)):
+    for piece in sorted(pieces, key=lambda p: (-pieces[p], -len(p), p)):
         if not any(piece.startswith(f) or f.startswith(piece) for f in found):
             found.append(piece)
     return found
 
 
-def fit_toxicity(rows: list[tuple[str, int]]) -> ToxicityModel:
-    """Fit the machine (squared hinge loss, classes weighted alike) and its probabilities to (text, toxic) rows.
+def kernel_values(rows: DataFrame, model: ToxicityModel) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Best matches of every text and of the telling sentences of toxic ones; their labels; and which are whole texts."""
+    shared = rows.sparkSession.sparkContext.broadcast(model)
+
+    def match(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen: set[str] = set()
+        matched: dict[str, np.ndarray] = {}
+        for batch in batches:
+            for low in range(0, len(batch), 200):
+                texts = batch[low : low + 200].assign(whole=True)
+                sentences = texts[texts.toxic == 1].assign(text=lambda t: t.text.map(_SENTENCE_END.split), whole=False).explode("text")
+                parts = pd.concat([texts, sentences])
+                best = shared.value.best_matches(parts.text, seen, matched)
+                keep = parts.whole.to_numpy(bool) | (best.max(axis=1) > 0.5)
+                yield pd.DataFrame({"best": list(best[keep]), "toxic": parts.toxic[keep].to_numpy(), "whole": parts.whole[keep].to_numpy()})
+
+    values = rows.select("text", "toxic").mapInPandas(match, "best array<double>, toxic int, whole boolean").collect()
+    return np.array([r.best for r in values]), np.array([r.toxic for r in values]), np.array([r.whole for r in values])
+
+
+def fit_toxicity(rows: DataFrame) -> ToxicityModel:
+    """Fit the machine (squared hinge loss, classes weighted alike) and its probabilities to ``rows`` (text, toxic).
 
     Toxic texts also teach by those of their sentences that match a landmark, so
-    that one insult is enough.
+    that one insult is enough. Texts stay in the tasks: the driver sees one number
+    for each landmark and text.
     """
-    toxic = np.array([x for _, x in rows], int)
-    model = ToxicityModel(find_landmarks([words_of(t) for t, _ in rows], toxic))
+    rows = cut(rows.repartition(2 * rows.sparkSession.sparkContext.defaultParallelism))
+    held = {r.toxic: r["count"] for r in rows.groupBy("toxic").count().collect()}
+    model = ToxicityModel(find_landmarks(rows, held.get(1, 0), held.get(0, 0)))
     if not model.landmarks:
         return model
-    sentences = [s for text, label in rows if label for s in _SENTENCE_END.split(text)]
-    x, parts = (model.best_matches(texts, set(), {}) for texts in ([t for t, _ in rows], sentences))
-    parts = parts[parts.max(axis=1, initial=0) > 0.5]
-    x, toxic = np.concatenate([x, parts]), np.concatenate([toxic, np.ones(len(parts), int)])
+    x, toxic, whole = kernel_values(rows, model)
     y = 2 * toxic - 1
     weight = np.where(toxic == 1, 0.5 / max(toxic.sum(), 1), 0.5 / max((1 - toxic).sum(), 1))
     z, w = np.column_stack([x @ model.transform, np.ones(len(x))]), np.zeros(len(model.landmarks) + 1)
@@ -192,7 +269,7 @@ def fit_toxicity(rows: list[tuple[str, int]]) -> ToxicityModel:
         if np.allclose(last, w):
             break
     model.weights, model.offset = w[:-1], float(w[-1])
-    margin, toxic = model.margins(x[: len(rows)]), toxic[: len(rows)]  # probabilities are those of whole texts
+    margin, toxic = model.margins(x[whole]), toxic[whole]  # probabilities are those of whole texts
     model.slope, model.shift = 1.0, 0.0
     for _ in range(100):  # Newton steps of a logistic fit with softened targets
         p = 1 / (1 + np.exp(-np.clip(model.slope * margin + model.shift, -30, 30)))
@@ -205,13 +282,13 @@ def fit_toxicity(rows: list[tuple[str, int]]) -> ToxicityModel:
     return model
 
 
-def drawn_rows(docs: DataFrame, labels: DataFrame, most: int = TRAIN_TEXTS) -> list[tuple[str, int]]:
+def drawn_rows(docs: DataFrame, labels: DataFrame, most: int = TRAIN_TEXTS) -> DataFrame:
     """About ``most`` labelled texts, chosen by a hash of the id: (text, toxic) from docs (doc_id, text) and labels (doc_id, toxic)."""
-    usable = labels.where("doc_id is not null and toxic is not null").select("doc_id", "toxic")
+    usable = labels.where("doc_id is not null and toxic is not null").select("doc_id", (F.col("toxic") > 0).cast("int").alias("toxic"))
     share = min(1.0, most / max(usable.count(), 1))
     part = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000).limit(2 * most)
     rows = docs.where("text is not null").select("doc_id", "text").join(F.broadcast(part), "doc_id")
-    return sorted((r.text, int(r.toxic)) for r in rows.limit(2 * most).collect())
+    return rows.select(F.col("text").cast("string").alias("text"), "toxic").limit(2 * most)
 
 
 def score_texts(docs: DataFrame, model: ToxicityModel, threshold: float = TOXIC_SCORE) -> DataFrame:
