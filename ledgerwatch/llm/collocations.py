@@ -1,12 +1,12 @@
 """Phrases whose words belong together, mined per language from all texts.
 
-Two passes over the texts, after Savasere, Omiecinski and Navathe (1995). The
-tasks form a few shards. A phrase with ``min_count`` occurrences has its share of
-them in at least one shard, so the first pass mines each shard completely at
-that lowered support. The second pass counts the phrases that any shard found,
-exactly and over all texts. Between the passes the found phrases travel as a
-bitmap of fixed size: a bit set by chance only lets a rare phrase be counted,
-which its exact count then rules out.
+After Savasere, Omiecinski and Navathe (1995): the tasks form a few shards. A
+phrase with ``min_count`` occurrences has its share of them in at least one
+shard, so each shard is first mined completely at that lowered support, one
+phrase length after the other. A last pass counts the phrases that any shard
+found, exactly and over all texts. Between the passes the found phrases travel
+as a bitmap of fixed size: a bit set by chance only lets a rare phrase be
+counted, which its exact count then rules out.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -36,7 +36,7 @@ SHARDS = 3
 #: Bits of the bitmap (32 MB), at every size of the corpus.
 BITS = 1 << 28
 #: Text handled at once within a task.
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 8 << 20
 
 _BREAK = "\n"
 _MIX = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F))
@@ -64,50 +64,67 @@ def words_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return words, np.where((words == _BREAK)[codes], -1, codes).astype("int64")
 
 
-def _phrase_hashes(lang: str, words: np.ndarray, codes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Start of every phrase of ``size`` words, and the phrase's hash, equal in all tasks."""
+def phrase_starts(codes: np.ndarray, size: int) -> np.ndarray:
+    """Positions where ``size`` words follow one another within a piece."""
     count = max(codes.size - size + 1, 0)
     whole = np.ones(count, bool)
     for k in range(size):
         whole &= codes[k : k + count] >= 0
-    starts = np.flatnonzero(whole)
-    hashed = pd.util.hash_array(words, categorize=False)
+    return np.flatnonzero(whole)
+
+
+def phrase_hashes(lang: str, hashed: np.ndarray, codes: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of the phrases of ``size`` words at ``starts``, equal in all tasks; ``hashed`` has those of the words."""
     total = np.full(starts.size, pd.util.hash_array(np.array([f"{size} {lang}"], object))[0])
     for k in range(size):
         total = (total ^ hashed[codes[starts + k]]) * _MIX[0]
         total ^= total >> np.uint64(29)
-    return starts, total * _MIX[1]
+    return total * _MIX[1]
+
 
+def is_set(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether each hash has its bit in the bitmap."""
+    place = hashes & np.uint64(table.size * 8 - 1)
+    return (table[place >> np.uint64(3)] >> (place & np.uint64(7)).astype("uint8")) & 1 == 1
 
-def _mine(max_words: int, shards: int):
-    """Phrases of two words or more and their counts in this task's shard, as hashes."""
+
+def _mine(size: int, shards: int, bits: Broadcast | None):
+    """Phrases of ``size`` words and their counts in this task's shard, as hashes.
+
+    A phrase is left out if one of its two shorter phrases has no bit, since it can't be more frequent than these.
+    """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = TaskContext.get().partitionId() % shards
         for lang, texts in _slices(batches):
             words, codes = words_of(texts)
-            for size in range(2, max_words + 1):
-                found, counts = np.unique(_phrase_hashes(lang, words, codes, size)[1], return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(found.size, shard, "int32")), pa.array(found.view("int64")), pa.array(counts.astype("int64"))],
-                    names=["shard", "phrase", "n"],
-                )
+            hashed = pd.util.hash_array(words, categorize=False)
+            starts = phrase_starts(codes, size)
+            if bits is not None:
+                table = np.frombuffer(bits.value, "uint8")
+                for k in (0, 1):
+                    starts = starts[is_set(table, phrase_hashes(lang, hashed, codes, starts + k, size - 1))]
+            found, counts = np.unique(phrase_hashes(lang, hashed, codes, starts, size), return_counts=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(found.size, shard, "int32")), pa.array(found.view("int64")), pa.array(counts.astype("int64"))],
+                names=["shard", "phrase", "n"],
+            )
 
     return run
 
 
-def _count(max_words: int, bits):
+def _count(max_words: int, bits: Broadcast):
     """Exact counts of single words and of phrases whose bit is set, as text, for each slice."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.frombuffer(bits.value, "uint8")
         for lang, texts in _slices(batches):
             words, codes = words_of(texts)
+            hashed = pd.util.hash_array(words, categorize=False)
             for size in range(1, max_words + 1):
-                starts, hashes = _phrase_hashes(lang, words, codes, size)
+                starts = phrase_starts(codes, size)
                 if size > 1:
-                    place = hashes % np.uint64(table.size * 8)
-                    starts = starts[(table[place >> np.uint64(3)] >> (place & np.uint64(7)).astype("uint8")) & 1 == 1]
+                    starts = starts[is_set(table, phrase_hashes(lang, hashed, codes, starts, size))]
                 # Number the phrases exactly, one more word at a time.
                 number = codes[starts]
                 for k in range(1, size):
@@ -124,14 +141,13 @@ def _count(max_words: int, bits):
     return run
 
 
-def _bitmap(found: DataFrame, bits: int) -> bytes:
-    """A bit for each hash in ``found``; only non-zero blocks of 4 KB reach the driver."""
-    place = F.expr(f"pmod(phrase, {bits})")  # bits is a power of two, so this equals the unsigned remainder
-    blocks = found.select((F.floor(place / 32768)).alias("block"), F.pmod(place, F.lit(32768)).alias("bit"))
-    table = bytearray(bits // 8)
+def _set_bits(table: bytearray, found: DataFrame) -> None:
+    """Set the bit of each hash in ``found``; only blocks of 4 KB reach the driver, as many as ``table`` has."""
+    place = F.expr(f"pmod(phrase, {8 * len(table)})")  # the length is a power of two, so this equals the unsigned remainder
+    blocks = found.select(F.floor(place / 32768).alias("block"), F.pmod(place, F.lit(32768)).alias("bit"))
     for block, content in blocks.groupBy("block").agg(F.bitmap_construct_agg("bit")).toLocalIterator():
-        table[4096 * block : 4096 * block + 4096] = content
-    return bytes(table)
+        held = np.frombuffer(table, "uint8", 4096, 4096 * block)
+        held |= np.frombuffer(content, "uint8")
 
 
 def count_phrases(docs: DataFrame, max_words: int = MAX_WORDS, min_count: int = MIN_COUNT,
@@ -145,14 +161,17 @@ def count_phrases(docs: DataFrame, max_words: int = MAX_WORDS, min_count: int =
     texts = docs.select(
         F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
     )
-    local = (
-        texts.mapInArrow(_mine(max_words, shards), "shard int, phrase long, n long")
-        .groupBy("shard", "phrase").agg(F.sum("n").alias("n"))
-        .where(F.col("n") >= -(-min_count // shards))
-    )
-    table = spark.sparkContext.broadcast(_bitmap(local, bits))
+    table, known = bytearray(bits // 8), None
+    for size in range(2, max_words + 1):
+        local = (
+            texts.mapInArrow(_mine(size, shards, known), "shard int, phrase long, n long")
+            .groupBy("shard", "phrase").agg(F.sum("n").alias("n"))
+            .where(F.col("n") >= -(-min_count // shards))
+        )
+        _set_bits(table, local)
+        known = spark.sparkContext.broadcast(bytes(table))
     counted = (
-        texts.mapInArrow(_count(max_words, table), "lang string, size int, phrase string, n long")
+        texts.mapInArrow(_count(max_words, known), "lang string, size int, phrase string, n long")
         .groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n"))
         .where((F.col("size") == 1) | (F.col("n") >= min_count))
     )
