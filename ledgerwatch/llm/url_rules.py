@@ -11,7 +11,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwatch.llm.common import lower_ascii
+from ledgerwatch.llm.common import cut, lower_ascii
 from ledgerwatch.sources.tables import read_table
 
 #: Rules as (verdict, host, path prefix). A rule fits its host and all subdomains.
@@ -22,12 +22,9 @@ URL_RULES = (
     ("allow", "org", "/fr/"),
 )
 
-#: A mined combination must cover this share of the labelled pages and be bad with this confidence.
-
-MIN_SUPPORT = 0.002
-MIN_CONFIDENCE = 0.8
-#: In small tables it must also cover this many labelled pages, so that no single page makes a rule.
+#: A mined combination must cover this many labelled pages, in tables of any size, and be bad with this confidence.
 MIN_PAGES = 20
+MIN_CONFIDENCE = 0.8
 BAD = "label=bad"
 
 
@@ -52,38 +49,35 @@ def url_tokens(host: Column, path: Column) -> Column:
 
 
 def mine_block_rules(
-    labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE
+    labelled: DataFrame, min_pages: int = MIN_PAGES, min_confidence: float = MIN_CONFIDENCE
 ) -> DataFrame:
     """Token combinations that mark bad pages: (rule_id, tokens), from ``labelled`` (tokens, bad).
 
     A combination is kept if its support and confidence reach the limits and no
-    part of it is a rule already. Both limits are shares, so the number of rules
-    does not grow with the pages. Rows without tokens or label are left out.
+    part of it is a rule already. Rows without tokens or label are left out.
     """
     items = labelled.where("bad is not null and size(tokens) > 0").select(
         F.when(F.col("bad"), F.array_append("tokens", F.lit(BAD))).otherwise(F.col("tokens")).alias("items")
     )
-    support = max(min_support, min(1.0, MIN_PAGES / max(items.count(), 1)))
+    support = min(1.0, min_pages / max(items.count(), 1))
     model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=min_confidence).fit(items)
     rules = model.associationRules.where(F.array_contains("consequent", BAD)).select(
         F.array_sort("antecedent").alias("tokens")
     ).withColumn("rule_id", F.xxhash64("tokens"))
-    shorter = rules.select(F.col("tokens").alias("part"))
-    wider = rules.join(
-        shorter, (F.size("part") < F.size("tokens")) & (F.size(F.array_except("part", "tokens")) == 0), "left_anti"
-    )
-    return wider.select("rule_id", "tokens")
+    rules = cut(rules)
+    wider = rules_held(rules.withColumnRenamed("rule_id", "wider_id"), rules, "wider_id").where("wider_id <> rule_id")
+    return rules.join(wider.select(F.col("wider_id").alias("rule_id")), "rule_id", "left_anti").select("rule_id", "tokens")
 
 
-def mined_blocks(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """Ids of the ``urls`` (page_id, tokens) that hold all tokens of a mined rule, by an inverted index token to rule."""
+def rules_held(rows: DataFrame, rules: DataFrame, key: str) -> DataFrame:
+    """(key, rule_id) for ``rows`` (key, tokens) that hold all tokens of a rule, by an inverted index from token to rule."""
     index = rules.select("rule_id", F.size("tokens").alias("needed"), F.explode("tokens").alias("token"))
     return (
-        urls.select("page_id", F.explode("tokens").alias("token"))
+        rows.select(key, F.explode("tokens").alias("token")).distinct()
         .join(index, "token")
-        .groupBy("page_id", "rule_id", "needed").count()
+        .groupBy(key, "rule_id", "needed").count()
         .where("count = needed")
-        .select("page_id").distinct()
+        .select(key, "rule_id")
     )
 
 
@@ -99,7 +93,7 @@ def listed_rule(host: Column, path: Column, rules: tuple[tuple[str, str, str], .
 
 def judge_urls(
     pages: DataFrame, labels: DataFrame, rules: tuple[tuple[str, str, str], ...] = URL_RULES,
-    min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE,
+    min_pages: int = MIN_PAGES, min_confidence: float = MIN_CONFIDENCE,
 ) -> DataFrame:
     """Verdict for each page: page_id, host, path, rule, verdict.
 
@@ -111,8 +105,8 @@ def judge_urls(
     rule, verdict = listed_rule(F.col("host"), F.col("path"), rules)
     parts = parts.select("page_id", "host", "path", rule.alias("rule"), verdict.alias("listed"))
     tokens = parts.withColumn("tokens", url_tokens(F.col("host"), F.col("path")))
-    mined = mine_block_rules(tokens.join(labels.select("page_id", "bad"), "page_id"), min_support, min_confidence)
-    blocked = mined_blocks(tokens.where("listed is null").select("page_id", "tokens"), mined)
+    mined = mine_block_rules(tokens.join(labels.select("page_id", "bad"), "page_id"), min_pages, min_confidence)
+    blocked = rules_held(tokens.where("listed is null"), mined, "page_id").select("page_id").distinct()
     return parts.join(blocked.withColumn("mined", F.lit("block")), "page_id", "left").select(
         "page_id", "host", "path", "rule", F.coalesce("listed", "mined", F.lit("allow")).alias("verdict")
     )
