@@ -53,6 +53,12 @@ def _fs_path(spark: SparkSession, path: str):
     return fs, hpath
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is one file rather than a folder."""
+    fs, found = _fs_path(spark, path)
+    return bool(fs.exists(found) and fs.getFileStatus(found).isFile())
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a written table; first finishes a replacement that was interrupted."""
     fs, table = _fs_path(spark, path)
