@@ -49,7 +49,7 @@ def retention_run_events(spark: SparkSession, data_dir: str, as_of: datetime | s
 def apply_retention(spark: SparkSession, path: str, kept: DataFrame) -> int:
     """Rewrite the table at ``path`` with only ``kept`` rows; returns rows removed.
 
-    The counts are taken before the rewrite; the rewrite is staged, so the old
+    The counts are taken before the table is replaced; the old
     files, and with them the expired rows, are gone afterwards.
     """
     before = spark.read.parquet(path).count()
