@@ -32,12 +32,25 @@ STEPS, WINDOWS_PER_STEP, RATE = 250, 192, 0.3
 BLOCK_WORDS = 2_000_000
 REMEMBERED = 600_000
 
-_LETTER = re.compile(r"[^\W\d_]")
+#: Words; a longer run without spaces counts as several.
+_WORD = re.compile(r"\S{1,48}")
+
+
+def words_of(text: str) -> list[str]:
+    """Lower-cased words of a text, with runs of over 48 characters split."""
+    return _WORD.findall(text.lower())
+
+
+def has_letter(text: str) -> bool:
+    """Whether any character is a letter; digits and signs such as fractions aren't."""
+    return any(map(str.isalpha, text))
 
 
 def word_features(word: str) -> list[int]:
-    """Numbers of a word's spelling, of its first and last letters, and of its letter trigrams."""
-    coded = f"<{word}>".encode()[:48]
+    """Numbers of a word's spelling, of its first and last letters, and of its letter trigrams; none without letters."""
+    if not has_letter(word):
+        return []
+    coded = f"<{word}>".encode()
     found = {b"w" + coded, b"p" + coded[:3], b"p" + coded[:4], b"s" + coded[-3:], b"s" + coded[-4:]}
     found.update(coded[i : i + 3] for i in range(len(coded) - 2))
     return [zlib.crc32(f) % FEATURES for f in found]
@@ -53,7 +66,7 @@ class LanguageModel:
 
     def emissions(self, words: list[str]) -> np.ndarray:
         """Score of each word for each language; words without letters score 0."""
-        features = [word_features(w) if _LETTER.search(w) else [] for w in words]
+        features = [word_features(w) for w in words]
         sizes = np.fromiter(map(len, features), np.int64, len(words))
         flat = np.fromiter((f for own in features for f in own), np.int64, int(sizes.sum()))
         out, filled = np.zeros((len(words), len(self.languages)), np.float32), sizes > 0
@@ -61,15 +74,18 @@ class LanguageModel:
             out[filled] = np.add.reduceat(self.weights[flat], (np.cumsum(sizes) - sizes)[filled], axis=0)
         return out
 
-    def marginals(self, scores: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """Each word's language probabilities; ``scores`` holds the words of all texts, one text after the other."""
+    def messages(self, scores: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Weights of words and moves, and what the words up to each word and those after it say about its language.
+
+        ``scores`` holds the words of all texts, one text after the other.
+        """
         order = np.argsort(-lengths, kind="stable")
         starts, sizes = (np.cumsum(lengths) - lengths)[order], lengths[order]
         emit = np.exp(scores - scores.max(axis=1, keepdims=True))
         move = np.exp(self.moves - self.moves.max()).astype(np.float32)
         longest = int(sizes[0]) if len(sizes) else 0
         active = np.searchsorted(-sizes, -np.arange(longest), side="left")  # texts longer than t
-        forward = np.empty_like(emit)
+        forward, backward = np.empty_like(emit), np.empty_like(emit)
         state = None
         for t in range(longest):
             at = starts[: active[t]] + t
@@ -80,11 +96,25 @@ class LanguageModel:
         for t in range(longest - 1, -1, -1):
             n = active[t]
             at = starts[:n] + t
-            forward[at] *= back[:n]
+            backward[at] = back[:n]
             state = (back[:n] * emit[at]) @ move.T
             back[:n] = state / state.sum(axis=1, keepdims=True)
+        return emit, move, forward, backward
+
+    def marginals(self, scores: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Each word's language probabilities."""
+        _, _, forward, backward = self.messages(scores, lengths)
+        forward *= backward
         return forward / forward.sum(axis=1, keepdims=True)
 
+    def marginals_and_pairs(self, scores: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Language probabilities of each word, and of each pair of neighbours within a text."""
+        emit, move, forward, backward = self.messages(scores, lengths)
+        first = np.delete(np.arange(len(scores)), np.cumsum(lengths) - 1)
+        pairs = forward[first, :, None] * move * (emit * backward)[first + 1, None, :]
+        own = forward * backward
+        return own / own.sum(axis=1, keepdims=True), pairs / pairs.sum(axis=(1, 2), keepdims=True)
+
 
 def fit_languages(rows: list[tuple[str, str]], steps: int = STEPS, seed: int = 11) -> LanguageModel:
     """Fit a model to (text, language) rows by gradient steps on windows of words.
@@ -94,7 +124,7 @@ def fit_languages(rows: list[tuple[str, str]], steps: int = STEPS, seed: int = 1
     """
     model = LanguageModel(sorted({lang for _, lang in rows}))
     draw, number = np.random.default_rng(seed), {lang: i for i, lang in enumerate(model.languages)}
-    texts = [(t.lower().split(), number[lang]) for t, lang in rows if t and t.strip()]
+    texts = [(words_of(t), number[lang]) for t, lang in rows if t and t.strip()]
     if len(model.languages) < 2 or not texts:
         return model
     known: dict[str, list[int]] = {}
@@ -110,26 +140,22 @@ def fit_languages(rows: list[tuple[str, str]], steps: int = STEPS, seed: int = 1
                 labels += [label] * (high - low)
         scores, gold = model.emissions(words), np.array(labels)
         lengths = np.full(WINDOWS_PER_STEP, WINDOW_WORDS)
-        marginal = model.marginals(scores, lengths)
-        slope = marginal.copy()
+        slope, pairs = model.marginals_and_pairs(scores, lengths)
         slope[np.arange(len(gold)), gold] -= 1
         flat, owner = [], []
         for i, w in enumerate(words):
-            own = known.setdefault(w, word_features(w) if _LETTER.search(w) else [])
+            own = known.setdefault(w, word_features(w))
             flat += own
             owner += [i] * len(own)
         used, place = np.unique(flat, return_inverse=True)
         step = np.stack([np.bincount(place, slope[owner, k], len(used)) for k in range(slope.shape[1])], axis=1) / WINDOWS_PER_STEP
         steepness[used] += step**2
         model.weights[used] -= RATE * step / np.sqrt(steepness[used])
-        # Expected and seen moves between neighbours; the pair probabilities follow from the neighbours' marginals.
-        pairs = marginal.reshape(WINDOWS_PER_STEP, WINDOW_WORDS, -1)
-        joint = np.einsum("bti,btj->btij", pairs[:, :-1], pairs[:, 1:]) * np.exp(model.moves)
-        joint /= joint.sum(axis=(2, 3), keepdims=True)
+        # Expected and seen moves between neighbours.
         seen = np.zeros_like(model.moves)
         side = gold.reshape(WINDOWS_PER_STEP, WINDOW_WORDS)
         np.add.at(seen, (side[:, :-1].ravel(), side[:, 1:].ravel()), 1)
-        step_moves = (joint.sum(axis=(0, 1)) - seen) / WINDOWS_PER_STEP
+        step_moves = (pairs.sum(axis=0) - seen) / WINDOWS_PER_STEP
         steep_moves += step_moves**2
         model.moves -= 0.1 * step_moves / np.sqrt(steep_moves)
     return model
@@ -154,7 +180,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def judged(frame: pd.DataFrame, model: LanguageModel, place: dict[str, int], scores: list[np.ndarray]) -> pd.DataFrame:
-        texts = [t.lower().split() if t and _LETTER.search(t) and model.languages else [] for t in frame["text"]]
+        texts = [words_of(t) if t and has_letter(t) and model.languages else [] for t in frame["text"]]
         new = list({w for words in texts for w in words if w not in place})
         place.update(zip(new, range(len(place), len(place) + len(new))))
         scores[0] = np.concatenate([scores[0], model.emissions(new)])
