@@ -1,23 +1,26 @@
 """Scoring texts with a probabilistic suffix tree over words.
 
-The tree predicts each word from the longest retained context of words before
-it. Contexts are counted over the whole corpus, one length after the other; only
-contexts that hold a fixed share of all tokens are extended, which bounds the
-tree whatever the size of the corpus. A context stays if its next-word
-distribution diverges enough from that of its parent, the context without its
-first word. The root is the add-one word distribution, whose own score comes
-with each result as a base line.
+The tree predicts each word from the longest retained context of up to three
+words before it. A context that occurs twice or more is retained if the words
+after it diverge enough from what its parent, the context without its first
+word, predicts; both tests are the same for a corpus of any size, so the tree
+grows with the corpus. It lives in a Spark table that the texts are joined to.
+
+A word's probability after a retained context is its parent's, changed by a
+factor for all words (the share left to the parent) and one more for each word
+seen there. The first belongs to the context and the second to the context with
+the word, both word sequences. So a text's score is a sum over the sequences in
+it, and each sequence needs one value.
 """
 
 from __future__ import annotations
 
-import math
-from collections import Counter
 from collections.abc import Iterable, Iterator
-from itertools import repeat
+from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,18 +28,36 @@ from pyspark.sql import functions as F
 from ledgerwatch.llm.common import cut, in_fold
 from ledgerwatch.sources.tables import read_table
 
-#: Words of context at most (1 or 2); the share of all tokens that a context must hold, which leaves at most 1 / MIN_SHARE
-#: contexts of each length; the bits that a context must save in all; the weight of its parent in smoothing.
-MAX_CONTEXT = 2
-MIN_SHARE = 1e-5
+#: Words of context at most; how often a longer sequence must occur to count; the bits that a context must save in all;
+#: the weight of its parent in smoothing.
+MAX_CONTEXT = 3
+MIN_COUNT = 2
 MIN_GAIN_BITS = 50.0
 PARENT_WEIGHT = 5.0
 
-#: The commonest words are looked up in memory; the counts of all others are joined.
-COMMON_WORDS = 200_000
+#: A task hands on its counts when it holds this many sequences.
+HELD_COUNTS = 4_000_000
 
-#: A task hands on its counts when it holds this many entries.
-HELD_COUNTS = 1_000_000
+#: Tasks skip most sequences without a value by a bitmap of 2 ** FILTER_BITS places. When a large tree fills it, more
+#: sequences are joined in vain, but none is missed.
+FILTER_BITS = 27
+
+#: Odd factor by which a sequence's key is multiplied before the next word's key is added.
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+
+
+class _Keys(dict):
+    """64-bit keys of words, remembered."""
+
+    def __missing__(self, word: bytes) -> int:
+        if len(self) > 1_000_000:
+            self.clear()
+        key = self[word] = xxhash.xxh3_64_intdigest(word)
+        return key
+
+
+#: The end of a text, which also precedes its first word; no word holds a space.
+_END = b" "
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -44,200 +65,176 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode().lower().split()
 
 
-def count_words(texts: DataFrame) -> DataFrame:
-    """Occurrences of each word: (word, c)."""
+def sequences(text: str | None, keys: _Keys, longest: int) -> list[np.ndarray]:
+    """Keys of a text's word sequences of one to ``longest`` words, by length and in order of their start.
 
-    def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held: Counter[bytes] = Counter()
-        for batch in batches:
-            for text in batch["text"]:
-                held.update(words_of(text))
-                if len(held) > HELD_COUNTS:
-                    yield pd.DataFrame({"word": list(held), "c": list(held.values())})
-                    held.clear()
-        yield pd.DataFrame({"word": list(held), "c": list(held.values())})
-
-    return texts.select("text").mapInPandas(run, "word binary, c long").groupBy("word").agg(F.sum("c").alias("c"))
-
-
-def common_words(words: DataFrame, most: int) -> DataFrame:
-    """The commonest ``most`` words or somewhat fewer: all words of the same count are in or out."""
-    left, least = most, None
-    for c, n in words.groupBy("c").count().orderBy(F.desc("c")).toLocalIterator():
-        left -= n
-        if left < 0:
-            break
-        least = c
-    return words.where(F.col("c") >= least) if least else words.limit(0)
-
-
-class SuffixTree:
-    """Word numbers, base probabilities and retained contexts.
-
-    Word 0 stands for all words outside the lookup; the end of a text has the
-    last number and also precedes its first word. ``lengths[d]`` holds the codes
-    of the counted contexts of d + 1 words, sorted: the first word's number times
-    ``span`` plus the place of the rest among the contexts one word shorter.
+    Of a sequence at place i, the one without its last word is at place i among
+    the next shorter ones, the one without its first word at place i + 1.
     """
+    words = [_END, *words_of(text), _END]
+    found = [np.fromiter(map(keys.__getitem__, words), np.uint64, len(words))]
+    for length in range(2, longest + 1):
+        found.append(found[-1][:-1] * _FACTOR + found[0][length - 1 :])
+    return found
 
-    def __init__(self, words: dict[bytes, int], n_words: int, v_words: int, texts: int):
-        self.number = {w: i + 1 for i, w in enumerate(words)}
-        self.end = len(words) + 1
-        self.tokens, self.texts = n_words + texts, texts
-        self.norm = math.log10(self.tokens + v_words + (texts > 0) + 1)
-        self.counts = np.array([0, *words.values(), texts], np.int64)
-        self.base = np.log10(self.counts + 1) - self.norm
-        self.span = 1 << 24
-        self.lengths: list[np.ndarray] = [np.flatnonzero((self.counts >= max(2, MIN_SHARE * self.tokens)) & (np.arange(self.end + 1) > 0))]
-        self.escape: list[np.ndarray] = []
-        self.followers: list[tuple[np.ndarray, np.ndarray]] = []
-
-    def numbers(self, words: list[bytes]) -> np.ndarray:
-        """Numbers of a text's words, with an end before and after them."""
-        return np.fromiter((self.end, *map(self.number.get, words, repeat(0)), self.end), np.int64, len(words) + 2)
-
-    def places(self, ids: np.ndarray, length: int) -> np.ndarray:
-        """For each word of ``ids`` the place of the ``length`` words before it among the contexts, or -1."""
-        place = np.full(len(ids), -1)
-        for d in range(length):
-            known, codes = self.lengths[d], np.full(len(ids), -1)
-            if d == 0:
-                codes[1:] = ids[:-1]
-            else:
-                codes[d + 1 :] = np.where(place[d + 1 :] >= 0, ids[: -d - 1] * self.span + place[d + 1 :], -1)
-            at = np.minimum(np.searchsorted(known, codes), max(len(known) - 1, 0))
-            place = np.where((known[at] == codes) & (codes >= 0), at, -1) if len(known) else np.full(len(ids), -1)
-        return place
-
-    def change(self, ids: np.ndarray) -> float:
-        """What the contexts add to the log10 probability that the base gives to the words and end of a text."""
-        total = np.zeros(len(ids))
-        for d, (keys, values) in enumerate(self.followers):
-            if not len(keys):
-                break
-            place = self.places(ids, d + 1)
-            kept = np.flatnonzero((place >= 0) & ~np.isnan(self.escape[d][place]))
-            if not len(kept):
-                continue
-            codes = place[kept] * self.span + ids[kept]
-            at = np.minimum(np.searchsorted(keys, codes), len(keys) - 1)
-            total[kept] = np.where(keys[at] == codes, values[at], total[kept] + self.escape[d][place[kept]])
-        return float(total[1:].sum())
-
-
-def count_followers(texts: DataFrame, tree: SuffixTree, length: int) -> DataFrame:
-    """How often each common word follows each counted context of ``length`` words: (code, n)."""
-    shared = texts.sparkSession.sparkContext.broadcast(tree)
-    frequent = int(tree.lengths[0].size and tree.counts[tree.lengths[0]].min())
-
-    def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tree, held, size = shared.value, [], 0
-        use = tree.counts >= max(frequent, 1)
-        use[0] = False
-
-        def out() -> pd.DataFrame:
-            codes, n = np.unique(np.concatenate([np.empty(0, np.int64), *held]), return_counts=True)
-            return pd.DataFrame({"code": codes, "n": n})
 
-        for batch in batches:
-            for text in batch["text"]:
-                ids = tree.numbers(words_of(text))
-                place = tree.places(ids, length)
-                codes = (place * tree.span + ids)[(place >= 0) & use[ids]]
-                held.append(codes)
-                size += len(codes)
-                if size > 8 * HELD_COUNTS:
-                    yield out()
-                    held, size = [], 0
-        yield out()
+def count_sequences(texts: DataFrame, longest: int = MAX_CONTEXT + 1) -> DataFrame:
+    """Occurrences of all words and of longer sequences seen at least MIN_COUNT times.
+
+    Returns length, key, context (key without the last word), rest (key without
+    the first word) and n.
+    """
+    schema = "length int, key long, context long, rest long, n long"
 
-    return texts.select("text").mapInPandas(run, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, held, size = _Keys(), [[] for _ in range(longest)], 0
 
+        def out() -> Iterator[pa.RecordBatch]:
+            for length, parts in enumerate(held, 1):
+                if parts:
+                    key, context, rest = (np.concatenate(column) for column in zip(*parts))
+                    key, at, n = np.unique(key, return_index=True, return_counts=True)
+                    columns = [np.full(len(key), length, np.int32), *(c.view(np.int64) for c in (key, context[at], rest[at])), n]
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["length", "key", "context", "rest", "n"])
+                parts.clear()
+
+        for batch in batches:
+            for text in batch.column("text"):
+                found = sequences(text.as_py(), keys, longest)
+                held[0].append((found[0][1:],) * 3)
+                for shorter, own, parts in zip(found, found[1:], held[1:]):
+                    parts.append((own, shorter[:-1], shorter[1:]))
+                size += longest * len(found[0])
+                if size > HELD_COUNTS:
+                    yield from out()
+                    size = 0
+        yield from out()
+
+    counted = texts.select(F.col("text").cast("string").alias("text")).mapInArrow(run, schema).groupBy("length", "key")
+    return counted.agg(F.first("context").alias("context"), F.first("rest").alias("rest"), F.sum("n").alias("n")).where(
+        (F.col("length") == 1) | (F.col("n") >= MIN_COUNT)
+    )
 
-def fit_tree(texts: DataFrame, words: DataFrame, max_context: int = MAX_CONTEXT) -> SuffixTree:
-    """Learn a tree from ``texts`` (text) and their word counts (word, c).
 
-    Of each length, only followers seen often enough to begin a longer context
-    come to this process; there are at most 1 / MIN_SHARE of them.
+class SuffixTree(NamedTuple):
+    """A fitted tree.
+
+    ``values`` has one row for each sequence that matters: key, c (occurrences of
+    a word, null for longer sequences) and change (what each occurrence adds to
+    the log10 probability of a text). ``norm`` is the logarithm of the base's
+    divisor, ``places`` the bitmap of the keys that change something.
     """
-    n_words, v_words = words.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
-    common = {bytes(r.word): r.c for r in common_words(words, COMMON_WORDS).toLocalIterator()}
-    tree = SuffixTree(common, n_words, v_words, texts.count())
-    least = max(2, MIN_SHARE * tree.tokens)
-    for d in range(max_context):
-        rows = count_followers(texts, tree, d + 1).where(F.col("n") >= least).toPandas().sort_values("code")
-        codes, n = rows["code"].to_numpy(np.int64), rows["n"].to_numpy(np.float64)
-        place, symbol = codes // tree.span, codes % tree.span
-        contexts = tree.lengths[d]
-        # How often each context occurs, and what its parent adds to the base for each of its followers.
-        if d == 0:
-            occurs, parent = tree.counts[contexts].astype(float), np.zeros(len(codes))
-        else:
-            occurs = counted_before
-            rest = contexts % tree.span
-            keys, values = tree.followers[d - 1]
-            code = rest[place] * tree.span + symbol
-            at = np.minimum(np.searchsorted(keys, code), max(len(keys) - 1, 0))
-            escape = np.nan_to_num(tree.escape[d - 1][rest[place]])
-            parent = np.where(keys[at] == code, values[at], escape) if len(keys) else escape
-        expected = 10.0 ** (tree.base[symbol] + parent)
-        own = (n + PARENT_WEIGHT * expected) / (occurs[place] + PARENT_WEIGHT)
-        escape = np.log10(PARENT_WEIGHT / (occurs + PARENT_WEIGHT))
-        other = occurs - np.bincount(place, n, len(contexts))
-        gain = np.bincount(place, n * np.log2(own / expected), len(contexts)) + other * escape / math.log10(2)
-        kept = gain >= MIN_GAIN_BITS
-        tree.escape.append(np.where(kept, escape, np.nan))
-        tree.followers.append((codes[kept[place]], (np.log10(own) - tree.base[symbol])[kept[place]]))
-        if d == 0 and max_context == 2:
-            # A word and its follower make a context of two: the first word's number, then the place of the second.
-            longer = contexts[place] * tree.span + np.searchsorted(contexts, symbol)
-            order = np.argsort(longer)
-            tree.lengths.append(longer[order])
-            counted_before = n[order]
-    return tree
-
-
-def score_documents(docs: DataFrame, train: DataFrame) -> DataFrame:
+
+    values: DataFrame
+    tokens: int
+    norm: float
+    places: np.ndarray
+
+
+def _bitmap(keys: DataFrame) -> np.ndarray:
+    """Which values the first FILTER_BITS bits of the keys take, 64 to a number."""
+    place = F.shiftrightunsigned("key", 64 - FILTER_BITS)
+    rows = (
+        keys.select(F.shiftright(place, 6).alias("block"), F.expr("1L").alias("one"), place.bitwiseAND(F.lit(63)).cast("int").alias("bit"))
+        .groupBy("block").agg(F.expr("bit_or(shiftleft(one, bit))").alias("bits"))
+        .toArrow()
+    )
+    places = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
+    places[rows["block"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
+    return places
+
+
+def fit_tree(texts: DataFrame, max_context: int = MAX_CONTEXT) -> SuffixTree:
+    """Learn a tree from ``texts`` (text), one context length after the other."""
+    counted = cut(count_sequences(texts, max_context + 1))
+    words = counted.where("length = 1")
+    tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    norm = float(np.log10(tokens + distinct + 1))
+    shorter = words.select("key", "n", (F.log10(F.col("n") + 1) - norm).alias("logp"))
+    values = words.select("key", F.col("n").alias("c"), F.lit(0.0).alias("change"))
+    for length in range(2, max_context + 2):
+        seen = (
+            counted.where(F.col("length") == length).select("key", "context", "rest", "n")
+            .join(shorter.select(F.col("key").alias("rest"), F.col("logp").alias("expected")), "rest")
+            .join(shorter.select(F.col("key").alias("context"), F.col("n").alias("occurs")), "context")
+            .withColumn("left", F.log10(PARENT_WEIGHT / (F.col("occurs") + PARENT_WEIGHT)))
+            .withColumn("own", F.log10((F.col("n") + PARENT_WEIGHT * F.pow(F.lit(10.0), "expected")) / (F.col("occurs") + PARENT_WEIGHT)))
+        )
+        saved = F.sum(F.col("n") * (F.col("own") - F.col("expected"))) + (F.first("occurs") - F.sum("n")) * F.first("left")
+        kept = seen.groupBy("context").agg((saved / np.log10(2)).alias("gain"), F.first("left").alias("escape"))
+        kept = kept.where(F.col("gain") >= MIN_GAIN_BITS).select("context", "escape")
+        found = cut(seen.join(kept, "context", "left").select(
+            "key", "context", "n", "escape", F.when(F.col("escape").isNull(), F.col("expected")).otherwise(F.col("own")).alias("logp"),
+            (F.col("own") - F.col("expected") - F.col("escape")).alias("change"),
+        ))
+        none = F.lit(None).cast("long").alias("c")
+        kept = found.where("escape is not null")
+        values = values.union(kept.select("key", none, "change")).union(
+            kept.groupBy("context").agg(F.first("escape").alias("change")).select("context", none, "change")
+        )
+        shorter = found
+    values = cut(values.groupBy("key").agg(F.max("c").alias("c"), F.sum("change").alias("change")))
+    return SuffixTree(values, tokens, norm, _bitmap(values.where("change != 0")))
+
+
+def score_documents(docs: DataFrame, train: DataFrame, max_context: int = MAX_CONTEXT) -> DataFrame:
     """Score every text of ``docs`` (doc_id, text) with a model of the texts of ``train`` (text).
 
     Returns doc_id, n_tokens (words and one end), n_known (tokens seen in
     training), train_tokens, base_score (log10 probability under add-one word
     frequencies) and score (log10 probability under the suffix tree). A null text
     counts as empty; other columns are ignored; repeated rows are scored each; an
-    empty training set leaves the base's uniform prediction.
+    empty training set leaves the base's uniform prediction. Words and sequences
+    are told apart by 64-bit keys.
     """
-    words = cut(count_words(train))
-    tree = fit_tree(train, words)
-    shared = docs.sparkSession.sparkContext.broadcast(tree)
+    tree = fit_tree(train, max_context)
+    shared = docs.sparkSession.sparkContext.broadcast(tree.places)
 
-    def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tree = shared.value
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        places, keys = shared.value, _Keys()
         row_id = TaskContext.get().partitionId() << 40
         for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                row_id += 1
-                tokens = words_of(text)
-                ids = tree.numbers(tokens)
-                rare = [tokens[i] for i in np.flatnonzero(ids[1:-1] == 0)]
-                base = float(tree.base[ids[1:]].sum())  # a word outside the lookup counts as unknown so far
-                rows.append((row_id, doc_id, len(tokens) + 1, len(tokens) - len(rare) + (tree.texts > 0), base, tree.change(ids), rare))
-            yield pd.DataFrame(rows, columns=["row_id", "doc_id", "n_tokens", "n_common", "base", "change", "rare"])
-
-    keyed = docs.select(F.col("doc_id").cast("string").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    scored = cut(
-        keyed.mapInPandas(run, "row_id long, doc_id string, n_tokens long, n_common long, base double, change double, rare array<binary>")
-    )
-    counted = (
-        scored.select("row_id", F.explode("rare").alias("word"))
-        .join(words, "word")
-        .groupBy("row_id").agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("c") + 1)).alias("rare_base"))
-    )
-    base = F.col("base") + F.coalesce("rare_base", F.lit(0.0))
-    return scored.join(counted, "row_id", "left").select(
-        F.col("doc_id").cast("long").alias("doc_id"), "n_tokens",
-        (F.col("n_common") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
-        F.lit(tree.tokens).cast("long").alias("train_tokens"), base.alias("base_score"), (base + F.col("change")).alias("score"),
+            parts, rows, size = [], [], 0
+
+            def out() -> pa.RecordBatch:
+                at, length = np.array(rows, np.int64).reshape(-1, 2).T
+                key, times, word = (np.concatenate(column) for column in zip(*parts))
+                owner = np.repeat(at, length)
+                columns = [pa.array(owner + row_id), batch.column("doc_id").take(pa.array(owner)), pa.array(key.view(np.int64)), pa.array(times), pa.array(word)]
+                return pa.RecordBatch.from_arrays(columns, ["row_id", "doc_id", "key", "times", "word"])
+
+            for i, text in enumerate(batch.column("text")):
+                found = sequences(text.as_py(), keys, max_context + 1)
+                words, n_words = np.unique(found[0][1:], return_counts=True)
+                # Every word is joined, since the base needs it, and of the longer sequences those that may have a value.
+                longer = np.concatenate(found[1:]) if max_context else found[0][:0]
+                place = longer >> np.uint64(64 - FILTER_BITS)
+                longer = longer[(places[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) == 1]
+                longer, n_longer = np.unique(longer, return_counts=True)
+                parts.append((np.concatenate([words, longer]), np.concatenate([n_words, n_longer]), np.arange(len(words) + len(longer)) < len(words)))
+                rows.append((i, len(words) + len(longer)))
+                size += rows[-1][1]
+                if size > HELD_COUNTS // 4:
+                    yield out()
+                    parts, rows, size = [], [], 0
+            if parts:
+                yield out()
+            row_id += batch.num_rows
+
+    keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    times, known = F.col("times"), F.col("word") & F.col("c").isNotNull()
+    n_tokens = F.sum(F.when(F.col("word"), times).otherwise(0))
+    base = F.sum(F.when(known, times * F.log10(F.col("c") + 1)).otherwise(0.0)) - n_tokens * tree.norm
+    return (
+        keyed.mapInArrow(run, "row_id long, doc_id long, key long, times long, word boolean")
+        .join(tree.values, "key", "left")
+        .groupBy("row_id", "doc_id")
+        .agg(
+            n_tokens.alias("n_tokens"), F.sum(F.when(known, times).otherwise(0)).alias("n_known"),
+            F.lit(tree.tokens).cast("long").alias("train_tokens"), base.alias("base_score"),
+            (base + F.sum(times * F.coalesce("change", F.lit(0.0)))).alias("score"),
+        )
+        .drop("row_id")
     )
 
 

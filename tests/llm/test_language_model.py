@@ -1,9 +1,8 @@
+import functools
 import math
 import random
 from collections import Counter
 
-import numpy as np
-
 from ledgerwatch.llm import language_model
 
 
@@ -27,13 +26,56 @@ def test_base_equals_brute_force_and_contexts_help(spark):
     assert sum(rows[i].score for i in range(40)) > 0.5 * sum(rows[i].base_score for i in range(40))
 
 
-def test_probabilities_after_a_context_sum_to_at_most_one(spark):
-    texts = spark.createDataFrame([("a b c a b d a b c",)] * 50, "text string")
-    tree = language_model.fit_tree(texts, language_model.count_words(texts))
-    a, b, c, d = (tree.number[w] for w in (b"a", b"b", b"c", b"d"))
-    change = lambda *ids: tree.change(np.array([0, a, b, *ids])) - tree.change(np.array([0, a, b]))
-    total = sum(10 ** (tree.base[i] + change(i)) for i in (0, a, b, c, d, tree.end))
-    assert 0.95 < total <= 1.0001
+def brute_force_score(text, train, context, weight, gain_bits):
+    """log10 probability of a text under a suffix tree kept in dictionaries."""
+    padded = lambda t: (None, *(t or "").encode().lower().split(), None)
+    counts = Counter(ws[i : i + k] for ws in map(padded, train) for k in range(1, context + 2) for i in range(k == 1, len(ws) - k + 1))
+    base = sum(c for s, c in counts.items() if len(s) == 1) + sum(len(s) == 1 for s in counts) + 1
+    followers = {}
+    for s, c in counts.items():
+        if len(s) > 1 and c > 1:
+            followers.setdefault(s[:-1], {})[s[-1]] = c
+
+    @functools.cache
+    def kept(before):
+        own, occurs = followers.get(before, {}), counts[before]
+        saved = 0.0
+        for word, n in own.items():
+            parent = probability(before[1:], word)
+            saved += n * math.log2((n + weight * parent) / (occurs + weight) / parent)
+        return bool(own) and saved + (occurs - sum(own.values())) * math.log2(weight / (occurs + weight)) >= gain_bits
+
+    def probability(before, word):
+        if not before:
+            return (counts[(word,)] + 1) / base
+        parent = probability(before[1:], word)
+        if not kept(before):
+            return parent
+        return (followers[before].get(word, 0) + weight * parent) / (counts[before] + weight)
+
+    words = padded(text)
+    return sum(math.log10(probability(words[max(0, i - context) : i], words[i])) for i in range(1, len(words)))
+
+
+def test_scores_equal_a_brute_force_tree(spark):
+    draw = random.Random(8)
+    text = lambda: " ".join(draw.choice(["a b c d", "a b c e", "x b c d", "y b e", "d d d", "a", "c"]) for _ in range(draw.randrange(12)))
+    train = [text() for _ in range(120)] + ["b a", None]
+    test = [text() for _ in range(60)] + ["a b unseen c d", "b", "", None, "a b c d " * 20_000]
+    docs = spark.createDataFrame(list(enumerate(test)), "doc_id long, text string")
+    found = {r.doc_id: r.score for r in language_model.score_documents(docs, spark.createDataFrame([(t,) for t in train], "text string")).collect()}
+    for i, t in enumerate(test):
+        want = brute_force_score(t, train, language_model.MAX_CONTEXT, language_model.PARENT_WEIGHT, language_model.MIN_GAIN_BITS)
+        assert math.isclose(found[i], want, rel_tol=1e-9, abs_tol=1e-9), t
+
+
+def test_the_tree_grows_with_the_corpus(spark):
+    def contexts(n):
+        phrases = [" ".join(f"p{i}w{j}" for j in range(5)) for i in range(n)]
+        texts = spark.createDataFrame([(p,) for p in phrases for _ in range(12)], "text string")
+        return language_model.fit_tree(texts).values.where("change != 0").count()
+
+    assert contexts(400) >= 3.5 * contexts(100) > 0
 
 
 def test_empty_tables(spark):
