@@ -32,7 +32,7 @@ from ledgerwatch.sources.tables import read_table
 #: the weight of its parent in smoothing.
 MAX_CONTEXT = 3
 MIN_COUNT = 2
-MIN_GAIN_BITS = 50.0
+MIN_GAIN_BITS = 15.0
 PARENT_WEIGHT = 5.0
 
 #: A task hands on its counts when it holds this many sequences.
