@@ -84,23 +84,34 @@ def _tree_builder(features: Sequence[str], psi: int, seed: int):
     return build
 
 
-def tree_nodes(features: DataFrame, feature_columns: Sequence[str], rows: int, trees: int = 100,
-               psi: int = 256, seed: int = 17, oversample: float = 1.5) -> DataFrame:
-    """Grow ``trees`` isolation trees over hash-picked subsamples; returns the node table."""
-    psi = max(1, min(psi, rows))
-    p = min(1.0, oversample * psi / max(rows, 1))
+def sample_trees(features: DataFrame, feature_columns: Sequence[str], trees: int, share: float, seed: int) -> DataFrame:
+    """The rows that join each tree: features, tree_id and ``_u``, a random order within the tree.
 
-    def uniform(t):
-        h = F.xxhash64(F.col("_r"), t)
-        return (h.bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF))).cast("double") / F.lit(float(2**63))
+    A row joins each tree with chance ``share``. One hash gives the first tree
+    that it joins, which for most rows of a large table is none; only the few
+    rows left draw a number for each later tree.
+    """
+    def uniform(*of):
+        return F.shiftrightunsigned(F.xxhash64(F.col("_r"), *of), 11).cast("double") / F.lit(float(2**53))
 
-    picks = F.filter(F.sequence(F.lit(0), F.lit(trees - 1)), lambda t: uniform(t) < F.lit(p))
-    sampled = (
+    # The number of trees missed before the first one joined follows a geometric distribution.
+    first = F.floor(F.log1p(-uniform(F.lit("first"))) / F.lit(math.log1p(-share))) if share < 1 else F.lit(0)
+    later = F.filter(F.sequence(F.lit(0), F.lit(trees - 1)), lambda t: (t > F.col("_first")) & (uniform(t) < F.lit(share)))
+    return (
         features.select(*[F.col(c).cast("double").alias(c) for c in feature_columns], F.xxhash64(*features.columns, F.lit(seed)).alias("_r"))
-        .select(*feature_columns, "_r", F.explode(picks).alias("tree_id"))
-        .withColumn("_u", uniform(F.col("tree_id")))
+        .withColumn("_first", first.cast("double"))
+        .where(F.col("_first") < trees)
+        .select(*feature_columns, "_r", F.explode(F.concat(F.array(F.col("_first").cast("int")), later)).alias("tree_id"))
+        .withColumn("_u", uniform(F.lit("order"), F.col("tree_id")))
         .drop("_r")
     )
+
+
+def tree_nodes(features: DataFrame, feature_columns: Sequence[str], rows: int, trees: int = 100,
+               psi: int = 256, seed: int = 17, oversample: float = 1.5) -> DataFrame:
+    """Grow ``trees`` isolation trees over hash-picked subsamples; returns the node table."""
+    psi = max(1, min(psi, rows))
+    sampled = sample_trees(features, feature_columns, trees, min(1.0, oversample * psi / max(rows, 1)), seed)
     return sampled.groupBy("tree_id").applyInPandas(_tree_builder(feature_columns, psi, seed), NODE_SCHEMA)
 
 

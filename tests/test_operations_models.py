@@ -108,6 +108,19 @@ def test_isolation_forest_finds_planted_outliers(spark):
     assert result.training_rows == 3003
 
 
+def test_each_row_joins_each_tree_with_the_same_chance(spark):
+    rows = spark.range(40_000).select(F.col("id").cast("double").alias("a"))
+    sampled = isolation_forest.sample_trees(rows, ["a"], trees=20, share=0.05, seed=1).toPandas()
+    sizes = sampled.groupby("tree_id").size()
+    assert len(sizes) == 20 and sizes.between(1780, 2220).all() and not sampled.duplicated(["a", "tree_id"]).any()
+    # Rows in exactly one, two and three trees, as a binomial distribution has them.
+    joined = sampled.groupby("a").size().value_counts()
+    for k, want in ((1, 15_094), (2, 7_547), (3, 2_383)):
+        assert abs(joined[k] - want) < 5 * want**0.5
+    assert abs(sampled.groupby("tree_id")["_u"].mean() - 0.5).max() < 0.04
+    assert isolation_forest.sample_trees(rows.limit(50), ["a"], trees=3, share=1.0, seed=1).count() == 150
+
+
 def test_model_risk_cases(spark):
     cat = spark.createDataFrame(
         [("m", "1", True, False, False), ("m", "2", True, False, True), ("m", "3", True, True, False),
