@@ -15,6 +15,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,9 +39,10 @@ POWER = 4
 #: Longer words are also compared from each of their later letters on.
 SPARE_LETTERS = 3
 LETTERS = LANDMARK_LETTERS[-1] + SPARE_LETTERS
-#: Words that a task remembers, and letters of words that it compares at once.
-REMEMBERED = 1_000_000
-LETTERS_AT_ONCE = 300_000
+#: Texts that a task scores at once, words that it remembers from earlier ones, and letters of words that it compares at once.
+TEXTS_AT_ONCE = 500
+REMEMBERED = 250_000
+LETTERS_AT_ONCE = 100_000
 
 #: From this score on, a text counts as toxic.
 TOXIC_SCORE = 0.3
@@ -186,8 +188,14 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(self.slope * self.margins(self.best_matches(texts, seen, matched)) + self.shift, -40, 40)))
 
     def best_matches(self, texts: Iterable[str | None], seen: set[str], matched: dict[str, np.ndarray]) -> np.ndarray:
+        """Best match of each text for each landmark; words in ``seen`` have their kernel values in ``matched``."""
         sets = [words_of(t) for t in texts]
-        new = set().union(*sets) - seen
+        words = set().union(*sets)
+        if len(seen) > REMEMBERED:  # most words are rare, so only those that have just come again stay
+            seen &= words
+            for word in matched.keys() - words:
+                del matched[word]
+        new = words - seen
         matched.update(self.matches(new))
         seen.update(new)
         best = np.zeros((len(sets), len(self.landmarks)))
@@ -299,16 +307,13 @@ def score_texts(docs: DataFrame, model: ToxicityModel, threshold: float = TOXIC_
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("double")
-    def toxicity(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("double")
+    def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         seen: set[str] = set()
         matched: dict[str, np.ndarray] = {}
         for texts in batches:
-            parts = [shared.value.scores(texts[low : low + 2000], seen, matched) for low in range(0, len(texts), 2000)]
-            yield pd.Series(np.concatenate([np.empty(0), *parts]))
-            if len(seen) > REMEMBERED:
-                seen.clear()
-                matched.clear()
+            parts = (texts[low : low + TEXTS_AT_ONCE].to_pylist() for low in range(0, len(texts), TEXTS_AT_ONCE))
+            yield pa.array(np.concatenate([np.empty(0), *(shared.value.scores(part, seen, matched) for part in parts)]))
 
     return docs.withColumn("toxicity", toxicity(F.col("text").cast("string"))).withColumn("is_toxic", F.col("toxicity") >= threshold)
 
