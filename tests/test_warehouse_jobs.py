@@ -18,6 +18,15 @@ from ledgerwatch.sources import sinks
 from ledgerwatch.sources.sinks import Warehouse
 
 
+def test_tables_store_hashes_in_little_more_than_their_bits(spark, tmp_path):
+    rows = spark.range(20_000).select(F.sha2(F.col("id").cast("string"), 256).alias("debtor_iban_hash"))
+    sinks.overwrite(rows, f"{tmp_path}/replaced")
+    sinks.append(rows, f"{tmp_path}/appended")
+    for table in ("replaced", "appended"):
+        assert sum(map(os.path.getsize, glob.glob(f"{tmp_path}/{table}/*.parquet"))) < 45 * 20_000
+        assert spark.read.parquet(f"{tmp_path}/{table}").exceptAll(rows).isEmpty()
+
+
 def test_an_interrupted_replacement_leaves_the_old_or_the_new_table(spark, tmp_path):
     table = f"{tmp_path}/layer/table"
     sinks.overwrite(spark.range(3), table)
