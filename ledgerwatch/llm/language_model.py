@@ -4,7 +4,8 @@ The tree predicts each word from the longest retained context of up to three
 words before it. A context that occurs twice or more is retained if the words
 after it diverge enough from what its parent, the context without its first
 word, predicts; both tests are the same for a corpus of any size, so the tree
-grows with the corpus. It lives in a Spark table that the texts are joined to.
+grows with the corpus. It lives in a Spark table. Tasks hold the part of it that
+occurs most; what a text has of the rest is joined.
 
 A word's probability after a retained context is its parent's, changed by a
 factor for all words (the share left to the parent) and one more for each word
@@ -19,13 +20,15 @@ from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
-from ledgerwatch.llm.common import cut, in_fold
+from ledgerwatch.llm.common import StepTables, brief_shuffles, cut, in_fold
 from ledgerwatch.sources.tables import read_table
 
 #: Words of context at most; how often a longer sequence must occur to count; the bits that a context must save in all;
@@ -35,94 +38,120 @@ MIN_COUNT = 2
 MIN_GAIN_BITS = 15.0
 PARENT_WEIGHT = 5.0
 
-#: A task hands on its counts when it holds this many sequences.
+#: Bytes of text that a task works on at once, and sequences that it counts before it hands them on.
+HELD_BYTES = 2_000_000
 HELD_COUNTS = 4_000_000
 
-#: Tasks skip most sequences without a value by a bitmap of 2 ** FILTER_BITS places. When a large tree fills it, more
-#: sequences are joined in vain, but none is missed.
+#: Values that every task holds, those of the commonest sequences. All others are joined.
+HELD_VALUES = 2_000_000
+
+#: Tasks skip most sequences that a table lacks by a bitmap of 2 ** FILTER_BITS places. When a large table fills it, more
+#: sequences are shuffled in vain, but none is missed.
 FILTER_BITS = 27
 
-#: Odd factor by which a sequence's key is multiplied before the next word's key is added.
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
-class _Keys(dict):
-    """64-bit keys of words, remembered."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > 1_000_000:
-            self.clear()
-        key = self[word] = xxhash.xxh3_64_intdigest(word)
-        return key
+#: The end of a text, which also precedes its first word; no UTF-8 text holds this byte.
+_END = 0xFF
 
+_LETTERS = np.array([xxhash.xxh3_64_intdigest(bytes([i])) for i in range(256)], np.uint64)
+_IN_WORD = ~np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 
-#: The end of a text, which also precedes its first word; no word holds a space.
-_END = b" "
 
+def sequence_key(context: np.ndarray, rest: np.ndarray) -> np.ndarray:
+    """Keys of sequences, from those of the sequence without its last word and without its first."""
+    return (context ^ (context >> np.uint64(29))) * _FACTOR + rest
 
-def words_of(text: str | None) -> list[bytes]:
-    """Words of a text: A-Z lower-cased, split at ASCII white space."""
-    return (text or "").encode().lower().split()
 
+def word_keys(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit keys of the words in ``data``, which begins with a word and ends with a space, and each word's first byte.
 
-def sequences(text: str | None, keys: _Keys, longest: int) -> list[np.ndarray]:
-    """Keys of a text's word sequences of one to ``longest`` words, by length and in order of their start.
-
-    Of a sequence at place i, the one without its last word is at place i among
-    the next shorter ones, the one without its first word at place i + 1.
+    A key is a polynomial of the word's letters: A-Z count as a-z, and words end at ASCII white space.
     """
-    words = [_END, *words_of(text), _END]
-    found = [np.fromiter(map(keys.__getitem__, words), np.uint64, len(words))]
-    for length in range(2, longest + 1):
-        found.append(found[-1][:-1] * _FACTOR + found[0][length - 1 :])
-    return found
-
-
-def count_sequences(texts: DataFrame, longest: int = MAX_CONTEXT + 1) -> DataFrame:
-    """Occurrences of all words and of longer sequences seen at least MIN_COUNT times.
-
-    Returns length, key, context (key without the last word), rest (key without
-    the first word) and n.
+    letters = np.frombuffer(data.lower(), np.uint8)
+    in_word = _IN_WORD[letters]
+    edges = np.concatenate([[0], np.flatnonzero(in_word[1:] != in_word[:-1]) + 1])
+    lengths = edges[1::2] - edges[::2]
+    letters = letters[in_word]
+    first = np.cumsum(lengths) - lengths
+    powers = np.cumprod(np.full(lengths.max(), _FACTOR))
+    key = np.add.reduceat(_LETTERS[letters] * powers[np.arange(len(letters)) - np.repeat(first, lengths)], first)
+    return (key ^ (key >> np.uint64(32))) * _FACTOR, letters[first]
+
+
+def keyed_words(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Keys of the words of some texts, with an end before and after each text, and for each word the place of its text."""
+    parts, size, first = [], 0, 0
+
+    def out() -> tuple[np.ndarray, np.ndarray]:
+        key, letter = word_keys(b"".join(b"\xff %b \xff " % part for part in parts))
+        return key, first + (np.cumsum(letter == _END) - 1) // 2
+
+    for text in texts.cast(pa.binary()):
+        parts.append(text.as_py() or b"")
+        size += len(parts[-1])
+        if size > HELD_BYTES:
+            yield out()
+            parts, size, first = [], 0, first + len(parts)
+    if parts:
+        yield out()
+
+
+def _among(keys: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Which keys have their place in the bitmap."""
+    place = keys >> np.uint64(64 - FILTER_BITS)
+    return (places[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) == 1
+
+
+def count_sequences(texts: DataFrame, length: int, shorter: np.ndarray | None = None) -> DataFrame:
+    """Occurrences of all words, or of the sequences of ``length`` words seen at least MIN_COUNT times.
+
+    Returns context (key of the sequence without its last word), rest (without its
+    first word) and n; for words, both are the word's own key. ``shorter`` is the
+    bitmap of the sequences that are a word shorter: one seen too rarely is in no
+    sequence that counts.
     """
-    schema = "length int, key long, context long, rest long, n long"
+    shared = texts.sparkSession.sparkContext.broadcast(shorter)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, held, size = _Keys(), [[] for _ in range(longest)], 0
+        held, size = [], 0
 
-        def out() -> Iterator[pa.RecordBatch]:
-            for length, parts in enumerate(held, 1):
-                if parts:
-                    key, context, rest = (np.concatenate(column) for column in zip(*parts))
-                    key, at, n = np.unique(key, return_index=True, return_counts=True)
-                    columns = [np.full(len(key), length, np.int32), *(c.view(np.int64) for c in (key, context[at], rest[at])), n]
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["length", "key", "context", "rest", "n"])
-                parts.clear()
+        def out() -> pa.RecordBatch:
+            context, rest = (np.concatenate(column) for column in zip(*held))
+            _, at, n = np.unique(sequence_key(context, rest), return_index=True, return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(c) for c in (context[at].view(np.int64), rest[at].view(np.int64), n)], ["context", "rest", "n"])
 
         for batch in batches:
-            for text in batch.column("text"):
-                found = sequences(text.as_py(), keys, longest)
-                held[0].append((found[0][1:],) * 3)
-                for shorter, own, parts in zip(found, found[1:], held[1:]):
-                    parts.append((own, shorter[:-1], shorter[1:]))
-                size += longest * len(found[0])
+            for found, owner in keyed_words(batch.column("text")):
+                if length == 1:
+                    found = found[1:][owner[1:] == owner[:-1]]
+                    held.append((found, found))
+                else:
+                    for _ in range(length - 2):
+                        found = sequence_key(found[:-1], found[1:])
+                    counts = _among(found, shared.value)
+                    counts = counts[:-1] & counts[1:] & (owner[: 1 - length] == owner[length - 1 :])
+                    held.append((found[:-1][counts], found[1:][counts]))
+                size += len(held[-1][0])
                 if size > HELD_COUNTS:
-                    yield from out()
-                    size = 0
-        yield from out()
+                    yield out()
+                    held, size = [], 0
+        if held:
+            yield out()
 
-    counted = texts.select(F.col("text").cast("string").alias("text")).mapInArrow(run, schema).groupBy("length", "key")
-    return counted.agg(F.first("context").alias("context"), F.first("rest").alias("rest"), F.sum("n").alias("n")).where(
-        (F.col("length") == 1) | (F.col("n") >= MIN_COUNT)
-    )
+    counted = texts.select(F.col("text").cast("string").alias("text")).mapInArrow(run, "context long, rest long, n long")
+    counted = counted.groupBy("context", "rest").agg(F.sum("n").alias("n"))
+    return counted if length == 1 else counted.where(F.col("n") >= MIN_COUNT)
 
 
 class SuffixTree(NamedTuple):
     """A fitted tree.
 
-    ``values`` has one row for each sequence that matters: key, c (occurrences of
-    a word, null for longer sequences) and change (what each occurrence adds to
-    the log10 probability of a text). ``norm`` is the logarithm of the base's
-    divisor, ``places`` the bitmap of the keys that change something.
+    ``values`` has one row for each sequence that matters: key, n (its
+    occurrences), c (the same for a word, null for longer sequences) and change
+    (what each occurrence adds to the log10 probability of a text). ``norm`` is the
+    logarithm of the base's divisor, ``places`` the bitmap of the keys.
     """
 
     values: DataFrame
@@ -144,37 +173,75 @@ def _bitmap(keys: DataFrame) -> np.ndarray:
     return places
 
 
+@F.pandas_udf(LongType())
+def _key_of(context: pd.Series, rest: pd.Series) -> pd.Series:
+    return pd.Series(sequence_key(context.to_numpy().view(np.uint64), rest.to_numpy().view(np.uint64)).view(np.int64))
+
+
 def fit_tree(texts: DataFrame, max_context: int = MAX_CONTEXT) -> SuffixTree:
-    """Learn a tree from ``texts`` (text), one context length after the other."""
-    counted = cut(count_sequences(texts, max_context + 1))
-    words = counted.where("length = 1")
-    tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    norm = float(np.log10(tokens + distinct + 1))
-    shorter = words.select("key", "n", (F.log10(F.col("n") + 1) - norm).alias("logp"))
-    values = words.select("key", F.col("n").alias("c"), F.lit(0.0).alias("change"))
-    for length in range(2, max_context + 2):
-        seen = (
-            counted.where(F.col("length") == length).select("key", "context", "rest", "n")
-            .join(shorter.select(F.col("key").alias("rest"), F.col("logp").alias("expected")), "rest")
-            .join(shorter.select(F.col("key").alias("context"), F.col("n").alias("occurs")), "context")
-            .withColumn("left", F.log10(PARENT_WEIGHT / (F.col("occurs") + PARENT_WEIGHT)))
-            .withColumn("own", F.log10((F.col("n") + PARENT_WEIGHT * F.pow(F.lit(10.0), "expected")) / (F.col("occurs") + PARENT_WEIGHT)))
-        )
-        saved = F.sum(F.col("n") * (F.col("own") - F.col("expected"))) + (F.first("occurs") - F.sum("n")) * F.first("left")
-        kept = seen.groupBy("context").agg((saved / np.log10(2)).alias("gain"), F.first("left").alias("escape"))
-        kept = kept.where(F.col("gain") >= MIN_GAIN_BITS).select("context", "escape")
-        found = cut(seen.join(kept, "context", "left").select(
-            "key", "context", "n", "escape", F.when(F.col("escape").isNull(), F.col("expected")).otherwise(F.col("own")).alias("logp"),
-            (F.col("own") - F.col("expected") - F.col("escape")).alias("change"),
-        ))
+    """Learn a tree from ``texts`` (text), one context length after the other.
+
+    A length needs only the values of the one before. What a step leaves on disk is
+    dropped once no later step reads it, so that it doesn't add up.
+    """
+    with brief_shuffles(texts.sparkSession), StepTables(texts.sparkSession, "suffix-tree") as steps:
+        words = steps.write("words", count_sequences(texts, 1).select(F.col("rest").alias("key"), "n"))
+        tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+        norm = float(np.log10(tokens + distinct + 1))
+        shorter = words.select("key", "n", (F.log10(F.col("n") + 1) - norm).alias("logp"))
         none = F.lit(None).cast("long").alias("c")
-        kept = found.where("escape is not null")
-        values = values.union(kept.select("key", none, "change")).union(
-            kept.groupBy("context").agg(F.first("escape").alias("change")).select("context", none, "change")
-        )
-        shorter = found
-    values = cut(values.groupBy("key").agg(F.max("c").alias("c"), F.sum("change").alias("change")))
-    return SuffixTree(values, tokens, norm, _bitmap(values.where("change != 0")))
+        values = words.select("key", "n", F.col("n").alias("c"), F.lit(0.0).alias("change"))
+        for length in range(2, max_context + 2):
+            places = _bitmap(shorter.where(F.col("n") >= MIN_COUNT))
+            counted = steps.write(f"counted{length}", count_sequences(texts, length, places))
+            seen = steps.write(
+                f"seen{length}",
+                counted.join(shorter.select(F.col("key").alias("context"), F.col("n").alias("occurs")), "context")
+                .join(shorter.select(F.col("key").alias("rest"), F.col("logp").alias("expected")), "rest")
+                .select(_key_of("context", "rest").alias("key"), "context", "n", "occurs", "expected"),
+            )
+            steps.drop(f"counted{length}")
+            left = F.log10(PARENT_WEIGHT / (F.col("occurs") + PARENT_WEIGHT))
+            own = F.log10((F.col("n") + PARENT_WEIGHT * F.pow(F.lit(10.0), "expected")) / (F.col("occurs") + PARENT_WEIGHT))
+            saved = F.sum(F.col("n") * (own - F.col("expected"))) + (F.first("occurs") - F.sum("n")) * F.first(left)
+            kept = seen.groupBy("context").agg((saved / np.log10(2)).alias("gain"), F.first("occurs").alias("n"), F.first(left).alias("escape"))
+            kept = steps.write(f"kept{length}", kept.where(F.col("gain") >= MIN_GAIN_BITS).drop("gain"))
+            found = seen.join(kept.select("context", "escape"), "context", "left" if length <= max_context else "inner").select(
+                "key", "n", F.when(F.col("escape").isNull(), F.col("expected")).otherwise(own).alias("logp"),
+                (own - F.col("expected") - F.col("escape")).alias("change"),
+            )
+            shorter = steps.write(f"found{length}", found if length <= max_context else found.drop("logp"))
+            steps.drop(f"seen{length}")
+            values = values.union(shorter.where("change is not null").select("key", "n", none, "change")).union(
+                kept.select("context", "n", none, F.col("escape").alias("change"))
+            )
+        values = values.groupBy("key").agg(F.max("n").alias("n"), F.max("c").alias("c"), F.sum("change").alias("change"))
+        values = cut(values)
+        return SuffixTree(values, tokens, norm, _bitmap(values))
+
+
+class _Held(NamedTuple):
+    """Values of the commonest sequences, by ascending key: whether it is a word, and what it adds to the base and to the score."""
+
+    key: np.ndarray
+    word: np.ndarray
+    base: np.ndarray
+    change: np.ndarray
+
+
+def _commonest(values: DataFrame) -> tuple[_Held, DataFrame]:
+    """The values that tasks hold, at most HELD_VALUES, and the others."""
+    rank = F.floor(F.log2("n") * 8)
+    least, held = float("inf"), 0
+    for row in sorted(values.groupBy(rank.alias("rank")).count().collect(), reverse=True):
+        held += row["count"]
+        if held > HELD_VALUES:
+            break
+        least = row["rank"]
+    rows = values.where(rank >= least).select("key", F.col("c").isNotNull().alias("word"), F.log10(F.coalesce("c", F.lit(0)) + 1).alias("base"), "change").toArrow()
+    key = rows["key"].to_numpy().view(np.uint64)
+    order = np.argsort(key)
+    return _Held(key[order], *(rows[c].to_numpy()[order] for c in _Held._fields[1:])), values.where(rank < least)
 
 
 def score_documents(docs: DataFrame, train: DataFrame, max_context: int = MAX_CONTEXT) -> DataFrame:
@@ -188,51 +255,62 @@ def score_documents(docs: DataFrame, train: DataFrame, max_context: int = MAX_CO
     are told apart by 64-bit keys.
     """
     tree = fit_tree(train, max_context)
-    shared = docs.sparkSession.sparkContext.broadcast(tree.places)
+    held, others = _commonest(tree.values)
+    shared = docs.sparkSession.sparkContext.broadcast((tree.places, held))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        places, keys = shared.value, _Keys()
+        places, held = shared.value
         row_id = TaskContext.get().partitionId() << 40
         for batch in batches:
-            parts, rows, size = [], [], 0
-
-            def out() -> pa.RecordBatch:
-                at, length = np.array(rows, np.int64).reshape(-1, 2).T
-                key, times, word = (np.concatenate(column) for column in zip(*parts))
-                owner = np.repeat(at, length)
-                columns = [pa.array(owner + row_id), batch.column("doc_id").take(pa.array(owner)), pa.array(key.view(np.int64)), pa.array(times), pa.array(word)]
-                return pa.RecordBatch.from_arrays(columns, ["row_id", "doc_id", "key", "times", "word"])
-
-            for i, text in enumerate(batch.column("text")):
-                found = sequences(text.as_py(), keys, max_context + 1)
-                words, n_words = np.unique(found[0][1:], return_counts=True)
-                # Every word is joined, since the base needs it, and of the longer sequences those that may have a value.
-                longer = np.concatenate(found[1:]) if max_context else found[0][:0]
-                place = longer >> np.uint64(64 - FILTER_BITS)
-                longer = longer[(places[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) == 1]
-                longer, n_longer = np.unique(longer, return_counts=True)
-                parts.append((np.concatenate([words, longer]), np.concatenate([n_words, n_longer]), np.arange(len(words) + len(longer)) < len(words)))
-                rows.append((i, len(words) + len(longer)))
-                size += rows[-1][1]
-                if size > HELD_COUNTS // 4:
-                    yield out()
-                    parts, rows, size = [], [], 0
-            if parts:
-                yield out()
+            for found, owner in keyed_words(batch.column("text")):
+                first, size = owner[0], owner[-1] - owner[0] + 1
+                n_tokens = np.bincount(owner - first) - 1
+                n_known, base, change = np.zeros(size, np.int64), np.zeros(size), np.zeros(size)
+                open_owner, open_key = [], []
+                for length in range(1, max_context + 2):
+                    # The end before a text is no token of it.
+                    inside = owner[1:] == owner[:-1] if length == 1 else owner[: 1 - length] == owner[length - 1 :]
+                    if length > 1:
+                        found = sequence_key(found[:-1], found[1:])
+                    key = found[1:] if length == 1 else found
+                    inside &= _among(key, places)
+                    key, text = key[inside], (owner[1:] if length == 1 else owner[: 1 - length])[inside] - first
+                    order = np.argsort(key)  # sorted keys are found several times faster
+                    key, text = key[order], text[order]
+                    at = np.searchsorted(held.key, key)
+                    hit = np.append(held.key, np.uint64(0))[at] == key
+                    hit &= at < len(held.key)
+                    open_owner.append(text[~hit])
+                    open_key.append(key[~hit])
+                    at, text = at[hit], text[hit]
+                    if length == 1:
+                        n_known += np.bincount(text[held.word[at]], minlength=size)
+                        base += np.bincount(text, held.base[at], size)
+                    change += np.bincount(text, held.change[at], size)
+                # One row for each text, and one for each sequence to look up.
+                texts, looked_up = np.arange(size), np.concatenate(open_owner)
+                none = pa.nulls(len(looked_up), pa.int64())
+                own = [pa.array(c) for c in (texts + first + row_id, texts + first + row_id, n_tokens, n_known, base, change)]
+                own.insert(2, batch.column("doc_id").slice(first, size))
+                more = [pa.array(looked_up + first + row_id), pa.array(np.concatenate(open_key).view(np.int64)), none, none, none, none.cast(pa.float64()), none.cast(pa.float64())]
+                for columns in (own, more):
+                    yield pa.RecordBatch.from_arrays(columns, ["row_id", "key", "doc_id", "n_tokens", "n_known", "base", "change"])
             row_id += batch.num_rows
 
     keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    times, known = F.col("times"), F.col("word") & F.col("c").isNotNull()
-    n_tokens = F.sum(F.when(F.col("word"), times).otherwise(0))
-    base = F.sum(F.when(known, times * F.log10(F.col("c") + 1)).otherwise(0.0)) - n_tokens * tree.norm
+    parts = keyed.mapInArrow(run, "row_id long, key long, doc_id long, n_tokens long, n_known long, base double, change double")
+    text = F.col("n_tokens").isNotNull()
+    either = lambda own, looked_up: F.when(text, F.col(own)).otherwise(looked_up)
+    parts = parts.join(others.select("key", "c", F.col("change").alias("value")), "key", "left").where(text | F.col("value").isNotNull()).select(
+        "row_id", "doc_id", "n_tokens", either("n_known", F.col("c").isNotNull().cast("long")).alias("n_known"),
+        either("base", F.log10(F.coalesce("c", F.lit(0)) + 1)).alias("base"), either("change", F.col("value")).alias("change"),
+    )
+    base = F.sum("base") - F.sum("n_tokens") * tree.norm
     return (
-        keyed.mapInArrow(run, "row_id long, doc_id long, key long, times long, word boolean")
-        .join(tree.values, "key", "left")
-        .groupBy("row_id", "doc_id")
+        parts.groupBy("row_id")
         .agg(
-            n_tokens.alias("n_tokens"), F.sum(F.when(known, times).otherwise(0)).alias("n_known"),
-            F.lit(tree.tokens).cast("long").alias("train_tokens"), base.alias("base_score"),
-            (base + F.sum(times * F.coalesce("change", F.lit(0.0)))).alias("score"),
+            F.max("doc_id").alias("doc_id"), F.sum("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"),
+            F.lit(tree.tokens).cast("long").alias("train_tokens"), base.alias("base_score"), (base + F.sum("change")).alias("score"),
         )
         .drop("row_id")
     )

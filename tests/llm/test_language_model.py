@@ -69,6 +69,28 @@ def test_scores_equal_a_brute_force_tree(spark):
         assert math.isclose(found[i], want, rel_tol=1e-9, abs_tol=1e-9), t
 
 
+def test_values_that_tasks_do_not_hold_are_joined(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "HELD_VALUES", 3)
+    train = ["a b c d", "a b c e", "x b c d"] * 30 + ["rare", None]
+    test = ["a b c d", "x b c e unseen", "rare rare", "", None]
+    docs = spark.createDataFrame(list(enumerate(test)), "doc_id long, text string")
+    found = {r.doc_id: r for r in language_model.score_documents(docs, spark.createDataFrame([(t,) for t in train], "text string")).collect()}
+    assert [(found[i].n_tokens, found[i].n_known) for i in range(5)] == [(5, 5), (6, 5), (3, 3), (1, 1), (1, 1)]
+    for i, t in enumerate(test):
+        want = brute_force_score(t, train, language_model.MAX_CONTEXT, language_model.PARENT_WEIGHT, language_model.MIN_GAIN_BITS)
+        assert math.isclose(found[i].score, want, rel_tol=1e-9, abs_tol=1e-9), t
+
+
+def test_fitting_leaves_no_counts_on_disk(spark):
+    """Counts of all sequences take several times the space of the texts, so they go as soon as they are used."""
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffled = lambda: {f.getName() for f in spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(disk.getAllFiles()) if f.getName().startswith("shuffle_")}
+    texts = spark.createDataFrame([(" ".join(f"w{i * j % 997}" for j in range(200)),) for i in range(300)], "text string")
+    before = shuffled()
+    tree = language_model.fit_tree(texts)
+    assert tree.tokens == 300 * 201 and not shuffled() - before
+
+
 def test_the_tree_grows_with_the_corpus(spark):
     def contexts(n):
         phrases = [" ".join(f"p{i}w{j}" for j in range(5)) for i in range(n)]
