@@ -30,7 +30,8 @@ SIMILARITY = 80
 
 #: Slots of the table of shingle frequencies (4 MB). It only orders the shingles, so shared slots do no harm.
 SLOTS = 1 << 20
-REMEMBERED_WORDS = 600_000
+#: Words whose hashes a task remembers (about 150 bytes each).
+REMEMBERED_WORDS = 100_000
 #: Shingles compared between two looks at the bound.
 STRIDE = 64
 

@@ -41,8 +41,10 @@ SPARE_LETTERS = 3
 LETTERS = LANDMARK_LETTERS[-1] + SPARE_LETTERS
 #: Texts that a task scores at once, words that it remembers from earlier ones, and letters of words that it compares at once.
 TEXTS_AT_ONCE = 500
-REMEMBERED = 250_000
-LETTERS_AT_ONCE = 100_000
+REMEMBERED = 100_000
+LETTERS_AT_ONCE = 25_000
+#: Pairs of a word and a landmark whose kernels are computed at once; each takes about 5 kB.
+PAIRS_AT_ONCE = 4_000
 
 #: From this score on, a text counts as toxic.
 TOXIC_SCORE = 0.3
@@ -158,7 +160,7 @@ class ToxicityModel:
         found = np.zeros(len(rows))
         for size in np.unique(self.sizes[landmarks]):
             pairs = np.flatnonzero(self.sizes[landmarks] == size)
-            for part in np.array_split(pairs, len(pairs) // 20_000 + 1):
+            for part in np.array_split(pairs, len(pairs) // PAIRS_AT_ONCE + 1):
                 found[part] = likeness(codes[rows[part]], self.codes[landmarks[part], :size], self.own[landmarks[part]])
         return found
 

@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 
 import numpy as np
 
@@ -62,3 +63,13 @@ def test_probe_equals_set_overlap():
 
 def test_empty_table(spark):
     assert ngram_join.similar_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_remembered_words_take_little_memory():
+    tracemalloc.start()
+    hashes = ngram_join.WordHashes()
+    for i in range(0, 700_000, 1000):
+        ngram_join.shingle_set(" ".join(f"word{j}" for j in range(i, i + 1000)), hashes)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 30e6
