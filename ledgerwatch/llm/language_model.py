@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from ledgerwatch.llm.common import StepTables, brief_shuffles, cut, in_fold
+from ledgerwatch.llm.common import StepTables, brief_shuffles, cut_packed, in_fold
 from ledgerwatch.sources.tables import read_table
 
 #: Words of context at most; how often a longer sequence must occur to count; the bits that a context must save in all;
@@ -216,7 +216,7 @@ def fit_tree(texts: DataFrame, max_context: int = MAX_CONTEXT) -> SuffixTree:
                 kept.select("context", "n", none, F.col("escape").alias("change"))
             )
         values = values.groupBy("key").agg(F.max("n").alias("n"), F.max("c").alias("c"), F.sum("change").alias("change"))
-        values = cut(values)
+        values = cut_packed(values, "suffix-tree-values")
         return SuffixTree(values, tokens, norm, _bitmap(values))
 
 

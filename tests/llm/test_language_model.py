@@ -1,5 +1,6 @@
 import functools
 import math
+import os
 import random
 from collections import Counter
 
@@ -106,3 +107,10 @@ def test_empty_tables(spark):
     row = language_model.score_documents(docs, none).first()
     assert (row.n_known, row.train_tokens, row.score) == (0, 0, 0.0)
     assert language_model.score_documents(none, docs).count() == 0
+
+
+def test_a_stored_tree_takes_few_bytes_a_value(spark):
+    texts = spark.range(200).selectExpr("concat_ws(' ', transform(sequence(0, 999), i -> concat('w', id * 1000 + i))) AS text")
+    values = language_model.fit_tree(texts).values
+    files = [f.removeprefix("file://") for f in values.inputFiles()]
+    assert files and sum(map(os.path.getsize, files)) < 20 * values.count()
