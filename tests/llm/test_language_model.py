@@ -114,3 +114,13 @@ def test_a_stored_tree_takes_few_bytes_a_value(spark):
     values = language_model.fit_tree(texts).values
     files = [f.removeprefix("file://") for f in values.inputFiles()]
     assert files and sum(map(os.path.getsize, files)) < 20 * values.count()
+
+
+def test_sequences_travel_in_blocks(spark, monkeypatch):
+    """A row for every sequence of every text would cost more than the work on them."""
+    monkeypatch.setattr(language_model, "HELD_VALUES", 10)
+    texts = spark.range(0, 400, 1, 2).selectExpr("id AS doc_id", "concat_ws(' ', transform(sequence(0, 499), i -> concat('w', (id * i) % 997))) AS text")
+    scored = language_model.score_documents(texts, texts)
+    assert scored.count() == 400
+    plan = scored._jdf.queryExecution().executedPlan().toString()
+    assert "FlatMapCoGroupsInArrow" in plan and "SortMergeJoin" not in plan
