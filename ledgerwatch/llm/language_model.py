@@ -20,6 +20,7 @@ keys, as arrays in binary columns.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -62,7 +63,7 @@ _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _END = 0xFF
 
 _LETTERS = np.array([xxhash.xxh3_64_intdigest(bytes([i])) for i in range(256)], np.uint64)
-_IN_WORD = ~np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+_IN_WORD = bytes(i not in b" \t\n\v\f\r" for i in range(256))
 
 
 def sequence_key(context: np.ndarray, rest: np.ndarray) -> np.ndarray:
@@ -70,19 +71,28 @@ def sequence_key(context: np.ndarray, rest: np.ndarray) -> np.ndarray:
     return (context ^ (context >> np.uint64(29))) * _FACTOR + rest
 
 
+@functools.lru_cache(maxsize=1)
+def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first 2 ** bits powers of _FACTOR, and of its inverse, modulo 2 ** 64."""
+    inverse = pow(int(_FACTOR), -1, 1 << 64)
+    return tuple(np.cumprod(np.append(np.uint64(1), np.full((1 << bits) - 1, base, np.uint64))) for base in (int(_FACTOR), inverse))
+
+
 def word_keys(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     """64-bit keys of the words in ``data``, which begins with a word and ends with a space, and each word's first byte.
 
     A key is a polynomial of the word's letters: A-Z count as a-z, and words end at ASCII white space.
     """
     letters = np.frombuffer(data.lower(), np.uint8)
-    in_word = _IN_WORD[letters]
+    in_word = np.frombuffer(data.translate(_IN_WORD), bool)
     edges = np.concatenate([[0], np.flatnonzero(in_word[1:] != in_word[:-1]) + 1])
-    lengths = edges[1::2] - edges[::2]
-    letters = letters[in_word]
-    first = np.cumsum(lengths) - lengths
-    powers = np.cumprod(np.full(lengths.max(), _FACTOR))
-    key = np.add.reduceat(_LETTERS[letters] * powers[np.arange(len(letters)) - np.repeat(first, lengths)], first)
+    first, end = edges[::2], edges[1::2]
+    powers, inverse = _powers(len(letters).bit_length())
+    # Sums over all of the data, so that a word's is a difference, moved back to where its powers begin.
+    sums = _LETTERS.take(letters)
+    sums *= powers[: len(letters)]
+    np.cumsum(sums, out=sums)
+    key = (sums[end - 1] - np.where(first > 0, sums[first - 1], np.uint64(0))) * inverse[first]
     return (key ^ (key >> np.uint64(32))) * _FACTOR, letters[first]
 
 
@@ -92,7 +102,7 @@ def keyed_words(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
     def out() -> tuple[np.ndarray, np.ndarray]:
         key, letter = word_keys(b"".join(b"\xff %b \xff " % part for part in parts))
-        return key, first + (np.cumsum(letter == _END) - 1) // 2
+        return key, first + ((np.cumsum(letter == _END) - 1) >> 1)
 
     for text in texts.cast(pa.binary()):
         parts.append(text.as_py() or b"")
@@ -263,8 +273,8 @@ def fit_tree(texts: DataFrame, max_context: int = MAX_CONTEXT) -> SuffixTree:
         shorter = words.select("key", "n", (F.log10(F.col("n") + 1) - norm).alias("logp"))
         none = F.lit(None).cast("long").alias("c")
         values = words.select("key", "n", F.col("n").alias("c"), F.lit(0.0).alias("change"))
+        places = _bitmap(words.where(F.col("n") >= MIN_COUNT))
         for length in range(2, max_context + 2):
-            places = _bitmap(shorter.where(F.col("n") >= MIN_COUNT))
             counted = steps.write(f"counted{length}", count_sequences(texts, length, places, bits))
             # Joined by context last, so that all words after a context are already together.
             seen = counted.join(shorter.select(F.col("key").alias("rest"), F.col("logp").alias("expected")), "rest").join(
@@ -285,6 +295,8 @@ def fit_tree(texts: DataFrame, max_context: int = MAX_CONTEXT) -> SuffixTree:
                 F.when(F.col("kept"), F.col("own") - F.col("expected") - F.col("left")).alias("change"), once("context"), once("occurs"), once("left"),
             )
             shorter = steps.write(f"found{length}", found if length <= max_context else found.where("change is not null").drop("logp"))
+            if length <= max_context:
+                places = _bitmap(counted)  # its files hold ranges of keys, so that little is left to shuffle
             steps.drop(f"counted{length}")
             values = values.union(shorter.where("change is not null").select("key", "n", none, "change")).union(
                 shorter.where("context is not null").select("context", "occurs", none, "left")
